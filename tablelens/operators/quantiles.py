@@ -70,12 +70,14 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
+    always_bracket: bool = False,
 ) -> DataFrame:
     """Exact interpolated quantiles of `value` per group.
 
     `values` must hold only present values of `value` (no NULL, no NaN).
     Returns one row per group that has values: the `by` columns, `n` and
     one DOUBLE column per fraction (named by `names`, default q0, q1, ...).
+    `always_bracket` skips the small-group shortcut and always brackets.
     """
     by = list(by)
     probs = [float(p) for p in probs]
@@ -95,7 +97,7 @@ def exact_quantiles(
     summary = stats.agg(F.count("*").alias("groups"), F.max("n").alias("largest")).first()
     group_count, largest = summary["groups"], summary["largest"] or 0
 
-    if largest <= SMALL_GROUP_ROWS:
+    if largest <= SMALL_GROUP_ROWS and not always_bracket:
         exact = data.groupBy(*by).agg(F.percentile("_v", probs).alias("_q"))
         out = stats.select(*by, "n").join(exact, by, "inner") if by else stats.select("n").crossJoin(exact)
         return out.select(*by, "n", *[F.col("_q")[i].alias(names[i]) for i in range(len(probs))])
