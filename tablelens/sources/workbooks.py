@@ -7,8 +7,8 @@ decides its value column: text, number, boolean, or a date-styled number
 counted in days from 1899-12-30.
 
 `read_xlsx_cells` produces those cells from real .xlsx files: Spark lists
-the files, and each executor unzips its own workbooks in parallel
-(`mapInPandas`), one file per task, with the Python standard library.
+the files, and each executor unzips the workbooks it read in parallel
+(`mapInPandas`) with the Python standard library.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def typed_cells(cells: DataFrame) -> DataFrame:
     named = join_small(body, header, ["file_id", "col_index"], how="left")
     kind = F.col("cell_type")
     value = F.col("value")
-    is_date = (kind == "n") & (F.col("style") == "date")
+    is_date = (kind == "n") & F.coalesce(F.col("style") == "date", F.lit(False))
     micros = F.round(value.cast("decimal(38,12)") * F.lit(MICROS_PER_DAY)).cast("bigint")
     return named.select(
         "file_id",
@@ -143,13 +143,15 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def read_xlsx_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Cells of every .xlsx workbook in `folder`, decoded in parallel, one file per task."""
+    """Cells of every .xlsx workbook in `folder`, decoded on the executors that read the files.
+
+    Spark packs files into read tasks by size, so large workbooks get their
+    own tasks and small ones share; no workbook passes through the driver.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", pattern)
         .load(folder)
         .select(F.xxhash64("path").alias("file_id"), "content")
     )
-    count = files.count()
-    spread = files.repartition(max(1, count), "file_id")
-    return spread.mapInPandas(_decode_batches, CELL_SCHEMA)
+    return files.mapInPandas(_decode_batches, CELL_SCHEMA)
