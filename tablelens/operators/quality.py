@@ -89,7 +89,7 @@ def cardinality(df: DataFrame) -> DataFrame:
     return wide_to_long(row, names, {"distinct_count": ("d{i}", "bigint")}).select("column_name", "distinct_count")
 
 
-def approx_cardinality(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_cardinality(df: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of distinct present values per column (one pass, fixed memory)."""
     names = df.columns
     exprs = [

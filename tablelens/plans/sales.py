@@ -469,8 +469,12 @@ UNION ALL SELECT 'loaded_at', count(DISTINCT loaded_at) FROM purchases
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct-count estimates of every sales column (HyperLogLog, about 1% error)."""
-    return quality.approx_cardinality(sales(spark, folder), 0.01)
+    """Distinct-count estimates of every sales column.
+
+    HyperLogLog with 2% relative standard error, so the 10% bound holds at
+    five standard errors, in fixed memory per column however large the table.
+    """
+    return quality.approx_cardinality(sales(spark, folder), 0.02)
 
 
 def quality_issues(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,9 @@ def parse_uploads(lines: DataFrame) -> ParsedUploads:
     )
     data = lines.where(F.col("line_no") > 1)
     joined = join_small(data, headers.select("file_id", "width"), "file_id", how="left")
-    fields = split_fields(F.col("line"))
+    # Split once into its own column; the expressions below only read it.
+    joined = joined.withColumn("_fields", split_fields(F.col("line")))
+    fields = F.col("_fields")
     count = F.size(fields)
     kind = F.when(F.col("line") == "", "blank").when(count > F.col("width"), "quarantined").otherwise("record")
     padded = F.transform(
