@@ -60,8 +60,16 @@ def _attach(rows: DataFrame, groups: DataFrame, by: Sequence[str], group_count:
 
 
 def _in_bracket(v: Column, i: Column) -> Column:
+    """Row value inside bracket i; each end may be open (excluded) or closed."""
     lo, hi = F.col("_lo")[i], F.col("_hi")[i]
-    return (lo.isNull() | (v >= lo)) & (hi.isNull() | (v <= hi))
+    above = lo.isNull() | (v > lo) | ((v == lo) & ~F.col("_lo_open")[i])
+    under = hi.isNull() | (v < hi) | ((v == hi) & ~F.col("_hi_open")[i])
+    return above & under
+
+
+def _below_bracket(v: Column, i: Column) -> Column:
+    lo = F.col("_lo")[i]
+    return lo.isNotNull() & ((v < lo) | ((v == lo) & F.col("_lo_open")[i]))
 
 
 def exact_quantiles(
@@ -109,6 +117,7 @@ def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
     count = len(probs)
     idx = list(range(count))
     positions = [F.lit(p) * (F.col("n") - 1) for p in probs]
+    closed = F.array(*[F.lit(False) for _ in idx])
     state = stats.select(
         *by,
         "n",
@@ -117,12 +126,14 @@ def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
         F.array(*[(h - F.floor(h)) for h in positions]).alias("_frac"),
         F.array(*[F.col("_probe")[2 * i] for i in idx]).alias("_lo"),
         F.array(*[F.col("_probe")[2 * i + 1] for i in idx]).alias("_hi"),
+        closed.alias("_lo_open"),
+        closed.alias("_hi_open"),
     )
 
     for _ in range(MAX_ROUNDS):
         state = _measure(data, state, by, count, group_count)
         check = state.agg(
-            F.max(F.greatest(*[F.col("_distinct")[i] for i in idx])).alias("widest"),
+            F.max(F.array_max("_distinct")).alias("widest"),
             F.sum(F.when(F.exists("_ok", lambda ok: ~ok), 1).otherwise(0)).alias("bad"),
         ).first()
         if (check["bad"] or 0) > 0:
@@ -133,12 +144,15 @@ def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
     raise RuntimeError("exact quantile brackets did not converge")
 
 
+BOUNDS = ["_lo", "_hi", "_lo_open", "_hi_open"]
+
+
 def _measure(data, state, by, count, group_count) -> DataFrame:
-    """Count rows below and inside each bracket; widen brackets that miss their ranks."""
-    joined = _attach(data, state.select(*by, "_lo", "_hi"), by, group_count)
+    """Count rows below and inside each bracket; open up brackets that miss their ranks."""
+    joined = _attach(data, state.select(*by, *BOUNDS), by, group_count)
     v = F.col("_v")
     counts = joined.groupBy(*by).agg(
-        F.array(*[F.count_if(F.col("_lo")[i].isNotNull() & (v < F.col("_lo")[i])) for i in range(count)]).alias("_below"),
+        F.array(*[F.count_if(_below_bracket(v, F.lit(i))) for i in range(count)]).alias("_below"),
         F.array(*[F.count_if(_in_bracket(v, F.lit(i))) for i in range(count)]).alias("_inside"),
         F.array(*[F.approx_count_distinct(F.when(_in_bracket(v, F.lit(i)), v), 0.02) for i in range(count)]).alias("_distinct"),
     )
@@ -164,52 +178,74 @@ def _measure(data, state, by, count, group_count) -> DataFrame:
 
 
 def _bracket_rows(data, state, by, count, group_count, extra: Sequence[str] = ()) -> DataFrame:
-    joined = _attach(data, state.select(*by, "_lo", "_hi", *extra), by, group_count)
+    joined = _attach(data, state.select(*by, *BOUNDS, *extra), by, group_count)
     hits = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: _in_bracket(F.col("_v"), i))
     return joined.select(*by, "_v", *extra, F.explode(hits).alias("_i"))
 
 
 def _refine(data, state, by, count, group_count) -> DataFrame:
-    """Split wide or failed brackets at approximate grid quantiles of their own rows."""
+    """Narrow wide brackets to one cell of a grid of approximate quantiles of their rows.
+
+    Grid edges e0 <= e1 <= ... split a bracket into cells: values below e0,
+    then for each edge the values equal to it and the values strictly
+    between it and the next edge. Counting rows per cell locates the target
+    ranks exactly; a heavily repeated value becomes a cell of its own, so
+    a target sitting on it ends as a single-value bracket.
+    """
     grid = [j / SPLIT_GRID for j in range(SPLIT_GRID + 1)]
     rows = _bracket_rows(data, state, by, count, group_count)
     edges = rows.groupBy(*by, "_i").agg(F.percentile_approx("_v", grid, ACCURACY).alias("_edges"))
     edges = cut_lineage(edges)
-    # Exact count of bracket rows below each grid edge.
-    counted = _attach(rows, edges, [*by, "_i"], group_count * count).select(
-        *by, "_i", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))).alias("_bucket")
+    bucketed = _attach(rows, edges, [*by, "_i"], group_count * count).select(
+        *by, "_i", "_v", "_edges", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))).alias("_bucket")
     )
-    sizes = counted.groupBy(*by, "_i", "_bucket").agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*by, "_i").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sizes = sizes.withColumn("_cum", F.sum("_c").over(w))
+    tie = F.when(F.col("_bucket") > 0, F.col("_v") == F.col("_edges")[F.col("_bucket") - 1]).otherwise(F.lit(False))
+    cells = bucketed.groupBy(*by, "_i", "_bucket", tie.alias("_tie")).agg(F.count("*").alias("_c"))
+    order = F.col("_bucket") * 2 + F.when(F.col("_tie"), 0).otherwise(1)
+    w = Window.partitionBy(*by, "_i").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.withColumn("_cum", F.sum("_c").over(w))
     target = state.select(
         *by,
-        F.posexplode(F.arrays_zip(F.col("_rlo").alias("rlo"), F.col("_rhi").alias("rhi"), F.col("_below").alias("below"))).alias("_i", "_t"),
+        F.posexplode(
+            F.arrays_zip(
+                F.col("_rlo").alias("rlo"), F.col("_rhi").alias("rhi"), F.col("_below").alias("below"),
+                F.col("_lo").alias("lo"), F.col("_hi").alias("hi"), F.col("_lo_open").alias("lo_open"), F.col("_hi_open").alias("hi_open"),
+            )
+        ).alias("_i", "_t"),
     )
-    located = sizes.join(target, [*by, "_i"]).join(edges, [*by, "_i"])
-    # Bucket b holds edges[b-1] <= v < edges[b]; pick the buckets holding the two target ranks.
+    located = cells.join(target, [*by, "_i"])
+    before = F.col("_cum") - F.col("_c")
     local_lo = F.col("_t.rlo") - F.col("_t.below")
     local_hi = F.col("_t.rhi") - F.col("_t.below")
-    before = F.col("_cum") - F.col("_c")
     chosen = located.groupBy(*by, "_i").agg(
-        F.min(F.when((before <= local_lo) & (local_lo < F.col("_cum")), F.col("_bucket"))).alias("_blo"),
-        F.max(F.when((before <= local_hi) & (local_hi < F.col("_cum")), F.col("_bucket"))).alias("_bhi"),
-        F.first("_edges").alias("_edges"),
+        F.max(F.when((before <= local_lo) & (local_lo < F.col("_cum")), F.struct("_bucket", "_tie"))).alias("_at_lo"),
+        F.max(F.when((before <= local_hi) & (local_hi < F.col("_cum")), F.struct("_bucket", "_tie"))).alias("_at_hi"),
+        F.first("_t").alias("_t"),
+    ).join(edges, [*by, "_i"])
+    e = F.col("_edges")
+    b_lo, t_lo = F.col("_at_lo._bucket"), F.col("_at_lo._tie")
+    b_hi, t_hi = F.col("_at_hi._bucket"), F.col("_at_hi._tie")
+    bounds = chosen.select(
+        *by,
+        "_i",
+        F.when(b_lo > 0, e[b_lo - 1]).otherwise(F.col("_t.lo")).alias("lo"),
+        F.when(t_lo, F.lit(False)).when(b_lo > 0, F.lit(True)).otherwise(F.col("_t.lo_open")).alias("lo_open"),
+        F.when(t_hi, e[b_hi - 1]).when(b_hi < F.size(e), e[b_hi]).otherwise(F.col("_t.hi")).alias("hi"),
+        F.when(t_hi, F.lit(False)).when(b_hi < F.size(e), F.lit(True)).otherwise(F.col("_t.hi_open")).alias("hi_open"),
     )
-    new_lo = F.when(F.col("_blo") > 0, F.col("_edges")[F.col("_blo") - 1])
-    new_hi = F.when(F.col("_bhi") < F.size("_edges"), F.col("_edges")[F.col("_bhi")])
-    bounds = chosen.select(*by, "_i", new_lo.alias("lo"), new_hi.alias("hi"))
-    packed = bounds.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_i", F.struct("lo", "hi")))).alias("_new"))
-    base = state.join(packed, by, "left") if by else state.crossJoin(packed)
-    # Keep the previous bound where the split leaves that side open.
-    refined = base.select(
+    packed = bounds.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_i", "lo", "hi", "lo_open", "hi_open"))).alias("_new"))
+    base = state.select(*by, "n", "_rlo", "_rhi", "_frac")
+    merged = base.join(packed, by) if by else base.crossJoin(packed)
+    refined = merged.select(
         *by,
         "n",
         "_rlo",
         "_rhi",
         "_frac",
-        F.transform("_lo", lambda x, i: F.coalesce(F.col("_new")[i]["lo"], x)).alias("_lo"),
-        F.transform("_hi", lambda x, i: F.coalesce(F.col("_new")[i]["hi"], x)).alias("_hi"),
+        F.col("_new.lo").alias("_lo"),
+        F.col("_new.hi").alias("_hi"),
+        F.col("_new.lo_open").alias("_lo_open"),
+        F.col("_new.hi_open").alias("_hi_open"),
     )
     return cut_lineage(refined)
 
@@ -218,8 +254,7 @@ def _pick(data, state, by, names, count, group_count) -> DataFrame:
     """Read the target order statistics off the (small) bracket contents."""
     local = state.select(
         *by,
-        "_lo",
-        "_hi",
+        *BOUNDS,
         F.transform("_rlo", lambda r, i: r - F.col("_below")[i]).alias("_klo"),
         F.transform("_rhi", lambda r, i: r - F.col("_below")[i]).alias("_khi"),
     )
