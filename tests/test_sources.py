@@ -95,3 +95,27 @@ def test_folder_listing_reads_names_not_content(spark, scratch):
     assert listed == {"sales.csv", "book.xlsx"}
     status = {r["file_name"]: r["status"] for r in catalog.classify_files(listing).collect()}
     assert status["notes.txt"] == "unsupported" and status["sales.csv"] == "ok"
+
+
+def test_load_table_by_suffix(spark, scratch):
+    from tablelens.sources import files
+
+    # A made-up messy upload: missing tokens, numeric text, a quoted line break, a blank line.
+    text = 'id,qty,price,note,ok\n1,3,1.5,"a, b",True\n2,NA,1e3,"two\nlines",false\n\n3,4,N/A,plain,TRUE\n'
+    with open(os.path.join(scratch, "messy.csv"), "w") as f:
+        f.write(text)
+    df = files.load_table(spark, os.path.join(scratch, "messy.csv"))
+    assert [t for _, t in df.dtypes] == ["bigint", "bigint", "double", "string", "boolean"]
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [(1, 3, 1.5, "a, b", True), (2, None, 1000.0, "two\nlines", False), (3, 4, None, "plain", True)]
+    with open(os.path.join(scratch, "book.xlsx"), "wb") as f:
+        f.write(xlsx_bytes())
+    book = files.load_table(spark, os.path.join(scratch, "book.xlsx"))
+    assert book.columns == ["id", "label", "day", "ok"] and book.count() == 2
+    open(os.path.join(scratch, "empty.csv"), "w").close()
+    for name, error in [("notes.json", files.UnsupportedFormat), ("absent.csv", FileNotFoundError), ("empty.csv", files.EmptyFile)]:
+        try:
+            files.load_table(spark, os.path.join(scratch, name))
+            raise AssertionError(f"{name} should fail")
+        except error:
+            pass
