@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablelens.functions.missing import is_floating, present, present_double
+from tablelens.functions.missing import is_floating, not_missing, present, present_double
 from tablelens.functions.names import column, resolve, resolve_all
 from tablelens.operators.quantiles import exact_quantiles
 
@@ -96,7 +96,7 @@ def aggregate(
     exprs = [_stat_expr(s, value, data_type).alias(s) for s in stats if s != "median"]
     grouped = rows.groupBy(*[column(df, k) for k in keys]).agg(*(exprs or [F.count("*").alias("_rows")]))
     if "median" in stats:
-        values = rows.select(*[column(df, k) for k in keys], value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+        values = rows.where(not_missing(df, name)).select(*[column(df, k) for k in keys], value.cast("double").alias("_v"))
         medians = exact_quantiles(values, "_v", [0.5], by=keys, names=["median"]).drop("n")
         if keys:
             grouped = grouped.join(medians, keys, "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.dates import parse_text_date
-from tablelens.functions.missing import field_type, present_double
+from tablelens.functions.missing import field_type, not_missing, present_double
 from tablelens.functions.names import column, quote, resolve
 from tablelens.operators.aggregate import is_numeric_type
 from tablelens.operators.quantiles import BROADCAST_GROUP_ROWS, exact_quantiles
@@ -89,7 +89,7 @@ def group_shares(df: DataFrame, value: str, key: str, total_name: str | None = N
 
 
 def _present(df: DataFrame, value: str) -> DataFrame:
-    return df.select(present_double(df, value).alias("_v")).where(F.col("_v").isNotNull())
+    return df.where(not_missing(df, value)).select(present_double(df, value).alias("_v"))
 
 
 def _bins_frame(spark: SparkSession, lo: float, width: float, k: int) -> DataFrame:
@@ -159,7 +159,7 @@ def scatter_points(df: DataFrame, x: str, y: str, keep: tuple[str, ...] = ()) ->
     """(x, y) as DOUBLE for rows where both are present; no aggregation."""
     xs, ys = present_double(df, x), present_double(df, y)
     extra = [column(df, c) for c in keep]
-    return df.select(*extra, xs.alias("x"), ys.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return df.where(not_missing(df, x) & not_missing(df, y)).select(*extra, xs.alias("x"), ys.alias("y"))
 
 
 def line_points(df: DataFrame, x: str, y: str, tie_breaker: str, name: str = "point") -> DataFrame:
@@ -177,7 +177,7 @@ def box_stats(df: DataFrame, value: str, key: str | None = None, whisker: float
     """Quartiles, whiskers (furthest values within whisker*IQR of the box) and points beyond."""
     by = ["_g"] if key else []
     rows = _keyed(df, key) if key else df
-    values = rows.select(*([column(df, key).alias("_g")] if key else []), present_double(df, value).alias("_v")).where(F.col("_v").isNotNull())
+    values = rows.where(not_missing(df, value)).select(*([column(df, key).alias("_g")] if key else []), present_double(df, value).alias("_v"))
     q = exact_quantiles(values, "_v", [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(*by, "n", "q1", "median", "q3", (F.col("q1") - whisker * iqr).alias("_lo"), (F.col("q3") + whisker * iqr).alias("_hi"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.missing import present_double
+from tablelens.functions.missing import not_missing, present_double
 from tablelens.functions.names import column, quote, resolve
 from tablelens.operators.quantiles import BROADCAST_GROUP_ROWS, approx_quantiles, exact_quantiles
 
@@ -21,7 +21,7 @@ METHODS = ("iqr", "zscore")
 def _values(df: DataFrame, name: str, group: str | None = None) -> DataFrame:
     keys = [column(df, group).alias("_g")] if group else []
     rows = df.where(column(df, group).isNotNull()) if group else df
-    return rows.select(*keys, present_double(df, name).alias("_v")).where(F.col("_v").isNotNull())
+    return rows.where(not_missing(df, name)).select(*keys, present_double(df, name).alias("_v"))
 
 
 def iqr_fences(df: DataFrame, name: str, threshold: float = 1.5, group: str | None = None, exact: bool = True) -> DataFrame:

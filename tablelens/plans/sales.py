@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.dates import parse_text_date, trim_all
-from tablelens.functions.missing import present_double
+from tablelens.functions.missing import not_missing, present_double
 from tablelens.operators import charts, derive, outliers, quality, rows
 from tablelens.operators.quantiles import approx_quantiles, exact_quantiles
 from tablelens.sources.sinks import read_csv_back, write_csv, write_table
@@ -383,7 +383,7 @@ FROM s
 def approx_quartiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Quartile estimates of amount with rank error at most n / accuracy (0.0001 n by default)."""
     df = sales(spark, folder)
-    values = df.select(present_double(df, "amount").alias("v")).where(F.col("v").isNotNull())
+    values = df.where(not_missing(df, "amount")).select(present_double(df, "amount").alias("v"))
     probs = [0.25, 0.5, 0.75]
     q = approx_quantiles(values, "v", probs, accuracy=accuracy)
     return q.select(F.inline(F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"q{i}").alias("value")) for i, p in enumerate(probs)])))
@@ -400,7 +400,7 @@ EXACT_FRACTIONS = [0.01, 0.25, 0.5, 0.75, 0.99]
 def exact_quantiles_iterative(spark: SparkSession, folder: str) -> DataFrame:
     """Exact percentiles of amount found by bracketing and counting, never by holding all values."""
     df = sales(spark, folder)
-    values = df.select(present_double(df, "amount").alias("v")).where(F.col("v").isNotNull())
+    values = df.where(not_missing(df, "amount")).select(present_double(df, "amount").alias("v"))
     q = exact_quantiles(values, "v", EXACT_FRACTIONS, always_bracket=True)
     return q.select(F.inline(F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"q{i}").alias("value")) for i, p in enumerate(EXACT_FRACTIONS)])))
 
