@@ -149,7 +149,7 @@ def auto_histogram(df: DataFrame, value: str) -> DataFrame:
     """Histogram whose bin count comes from the data (see `auto_bin_count`)."""
     values = _present(df, value)
     q = exact_quantiles(values, "_v", [0.0, 0.25, 0.75, 1.0], names=["lo", "q1", "q3", "hi"]).first()
-    if q is None:
+    if q is None or q["n"] == 0:
         return _histogram(values, None, None, 1)
     k = auto_bin_count(q["n"], q["lo"], q["hi"], q["q1"], q["q3"])
     return _histogram(values, q["lo"], q["hi"], k)

@@ -92,25 +92,23 @@ def exact_quantiles(
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     data = values.select(*_key_cols(by), F.col(value).cast("double").alias("_v"))
 
-    # Pass 1: group sizes and approximate brackets around each target.
-    margin = 2.0 / ACCURACY
-    probes: list[float] = []
-    for p in probs:
-        probes += [max(0.0, p - margin), min(1.0, p + margin)]
-    stats = data.groupBy(*by).agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("_v", probes, ACCURACY).alias("_probe"),
-    )
-    stats = cut_lineage(stats)
-    summary = stats.agg(F.count("*").alias("groups"), F.max("n").alias("largest")).first()
+    # One cheap pass proves how large the largest group is.
+    sizes = data.groupBy(*by).agg(F.count("*").alias("n"))
+    summary = sizes.agg(F.count("*").alias("groups"), F.max("n").alias("largest")).first()
     group_count, largest = summary["groups"], summary["largest"] or 0
 
     if largest <= SMALL_GROUP_ROWS and not always_bracket:
-        exact = data.groupBy(*by).agg(F.percentile("_v", probs).alias("_q"))
-        out = stats.select(*by, "n").join(exact, by, "inner") if by else stats.select("n").crossJoin(exact)
-        return out.select(*by, "n", *[F.col("_q")[i].alias(names[i]) for i in range(len(probs))])
+        # Every group's value map is bounded by SMALL_GROUP_ROWS entries.
+        exact = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile("_v", probs).alias("_q"))
+        return exact.select(*by, "n", *[F.col("_q")[i].alias(names[i]) for i in range(len(probs))])
 
-    return _bracketed(data, stats, probs, by, names, group_count)
+    # Approximate brackets around each target (rank error at most n / ACCURACY).
+    margin = 2.0 / ACCURACY
+    probes: list[float] = []
+    for p in probs:
+        probes += [max(0.0, p - margin), min(1.0, p + margin)]
+    stats = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile_approx("_v", probes, ACCURACY).alias("_probe"))
+    return _bracketed(data, cut_lineage(stats), probs, by, names, group_count)
 
 
 def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
