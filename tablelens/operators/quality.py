@@ -117,9 +117,10 @@ def _corrected_shape(n: Column, sd: Column, g1: Column, g2: Column) -> tuple[Col
     return skew.cast("double"), kurt.cast("double")
 
 
-def _moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def _moment_exprs(df: DataFrame, indexed: Sequence[tuple[int, str]]) -> list[Column]:
+    """Moment aggregates of each (index, column), aliased by that index."""
     exprs = []
-    for i, name in enumerate(names):
+    for i, name in indexed:
         v = present_double(df, name)
         exprs += [
             F.count(v).alias(f"n{i}"),
@@ -131,23 +132,30 @@ def _moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
             F.skewness(v).alias(f"g1_{i}"),
             F.kurtosis(v).alias(f"g2_{i}"),
         ]
-    row = df.agg(*exprs)
-    long = wide_to_long(
-        row,
-        names,
-        {
-            "n": ("n{i}", "bigint"),
-            "mean": ("mean{i}", "double"),
-            "std": ("std{i}", "double"),
-            "sdp": ("sdp{i}", "double"),
-            "min": ("min{i}", "double"),
-            "max": ("max{i}", "double"),
-            "g1": ("g1_{i}", "double"),
-            "g2": ("g2_{i}", "double"),
-        },
-    )
+    return exprs
+
+
+MOMENT_FIELDS = {
+    "n": ("n{i}", "bigint"),
+    "mean": ("mean{i}", "double"),
+    "std": ("std{i}", "double"),
+    "sdp": ("sdp{i}", "double"),
+    "min": ("min{i}", "double"),
+    "max": ("max{i}", "double"),
+    "g1": ("g1_{i}", "double"),
+    "g2": ("g2_{i}", "double"),
+}
+
+
+def _shape_columns() -> list[Column]:
     skew, kurt = _corrected_shape(F.col("n"), F.col("sdp"), F.col("g1"), F.col("g2"))
-    return long.select("column_name", "position", "n", "mean", "std", "min", "max", skew.alias("skewness"), kurt.alias("kurtosis"))
+    return [F.col("mean"), F.col("std"), F.col("min"), F.col("max"), skew.alias("skewness"), kurt.alias("kurtosis")]
+
+
+def _moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    row = df.agg(*_moment_exprs(df, list(enumerate(names))))
+    long = wide_to_long(row, names, MOMENT_FIELDS)
+    return long.select("column_name", "position", "n", *_shape_columns())
 
 
 def _medians(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -172,17 +180,30 @@ def numeric_profile(df: DataFrame) -> DataFrame:
     return joined.select("column_name", "mean", "median", "std", "min", "max", "skewness", "kurtosis")
 
 
-def _issue_frame(df: DataFrame) -> DataFrame:
-    """Per column: type, missing count, distinct count and its issue list."""
+def _issue_frame(df: DataFrame, with_moments: bool = False) -> DataFrame:
+    """Per column: type, missing count, distinct count and issue list (and moments when asked).
+
+    Row count, missing counts and moments come from one aggregation, distinct
+    counts from a second, so the table is scanned twice whatever its width.
+    """
     names = df.columns
-    missing = missing_values(df)
+    numeric = [n for n in names if is_numeric_type(df.schema[n].dataType)]
+    exprs = [F.count("*").alias("rows"), *[F.count_if(is_missing(df, n)).alias(f"m{i}") for i, n in enumerate(names)]]
+    if with_moments:
+        # Moments of the numeric columns, indexed by their place among all columns.
+        exprs += _moment_exprs(df, [(i, n) for i, n in enumerate(names) if n in numeric])
+    row = df.agg(*exprs)
+    fields = {"missing_count": ("m{i}", "bigint"), "rows": ("rows", "bigint")}
+    if with_moments:
+        fields.update(MOMENT_FIELDS)
+    facts = wide_to_long(row, names, fields)
     distinct = cardinality(df)
-    rows = df.agg(F.count("*").alias("rows"))
     types = df.sparkSession.createDataFrame(
-        [(n, i + 1, type_name(df.schema[n].dataType), is_numeric_type(df.schema[n].dataType)) for i, n in enumerate(names)],
-        "column_name string, position int, data_type string, numeric boolean",
+        [(n, type_name(df.schema[n].dataType), is_numeric_type(df.schema[n].dataType)) for n in names],
+        "column_name string, data_type string, numeric boolean",
     )
-    profile = types.join(missing, "column_name").join(distinct, "column_name").crossJoin(F.broadcast(rows))
+    profile = facts.join(F.broadcast(types), "column_name").join(F.broadcast(distinct), "column_name")
+    profile = profile.withColumn("missing_pct", F.try_divide(F.col("missing_count") * 100.0, F.col("rows")))
     d = F.col("distinct_count")
     numeric_issue = (
         F.when(~F.col("numeric"), F.lit(None))
@@ -204,14 +225,14 @@ def quality_issues(df: DataFrame) -> DataFrame:
 
 def quality_report_columns(df: DataFrame) -> DataFrame:
     """The per-column part of the quality report."""
-    frame = _issue_frame(df)
-    names = numeric_columns(df)
-    profile = numeric_profile(df) if names else None
-    if profile is not None:
-        frame = frame.join(F.broadcast(profile), "column_name", "left")
-    else:
-        for c in ("mean", "median", "std", "min", "max", "skewness", "kurtosis"):
-            frame = frame.withColumn(c, F.lit(None).cast("double"))
+    frame = _issue_frame(df, with_moments=True)
+    medians = _medians(df, numeric_columns(df))
+    frame = frame.join(F.broadcast(medians), "column_name", "left")
+    shape = dict(zip(["mean", "std", "min", "max", "skewness", "kurtosis"], _shape_columns()))
+
+    def numeric_only(name: str) -> Column:
+        return F.when(F.col("numeric"), shape[name]).cast("double").alias(name)
+
     return frame.select(
         "column_name",
         "data_type",
@@ -219,13 +240,13 @@ def quality_report_columns(df: DataFrame) -> DataFrame:
         "missing_pct",
         "distinct_count",
         "issues",
-        "mean",
-        "median",
-        "std",
-        "min",
-        "max",
-        "skewness",
-        "kurtosis",
+        numeric_only("mean"),
+        F.col("median"),
+        numeric_only("std"),
+        numeric_only("min"),
+        numeric_only("max"),
+        numeric_only("skewness"),
+        numeric_only("kurtosis"),
     )
 
 

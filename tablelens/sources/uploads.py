@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.dates import trim_all
 from tablelens.functions.numeric import is_boolean_text, is_decimal_text, is_integer_text, text_to_double, text_to_long
-from tablelens.operators.joins import join_small
+from tablelens.operators.joins import BROADCAST_ROWS, join_small
 
 # The text values a CSV loader without options reads as missing.
 MISSING_TOKENS = [
@@ -79,11 +79,16 @@ class ParsedUploads:
 
     headers: DataFrame
     lines: DataFrame
+    broadcast_headers: bool = True
+
+    def header_side(self, *columns: str) -> DataFrame:
+        side = self.headers.select("file_id", *columns)
+        return F.broadcast(side) if self.broadcast_headers else side
 
     def records(self) -> DataFrame:
         """One row per kept record and header position."""
         kept = self.lines.where(F.col("kind") == "record")
-        with_names = join_small(kept, self.headers.select("file_id", "names"), "file_id")
+        with_names = kept.join(self.header_side("names"), "file_id")
         return with_names.select(
             "file_id",
             "line_no",
@@ -115,7 +120,10 @@ def parse_uploads(lines: DataFrame) -> ParsedUploads:
         F.size("header").alias("width"),
     )
     data = lines.where(F.col("line_no") > 1)
-    joined = join_small(data, headers.select("file_id", "width"), "file_id", how="left")
+    # One small row per file; counted once, broadcast to the lines when it fits.
+    small = headers.count() <= BROADCAST_ROWS
+    side = headers.select("file_id", "width")
+    joined = data.join(F.broadcast(side) if small else side, "file_id", "left")
     # Split once into its own column; the expressions below only read it.
     joined = joined.withColumn("_fields", split_fields(F.col("line")))
     fields = F.col("_fields")
@@ -133,7 +141,7 @@ def parse_uploads(lines: DataFrame) -> ParsedUploads:
         F.when(F.col("line") == "", 0).otherwise(count).alias("fields"),
         "line",
     )
-    return ParsedUploads(headers=headers, lines=parsed)
+    return ParsedUploads(headers=headers, lines=parsed, broadcast_headers=small)
 
 
 def infer_types(records: DataFrame) -> DataFrame:
