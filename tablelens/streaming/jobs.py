@@ -100,7 +100,7 @@ def ingest_logs(spark: SparkSession, folders: StreamFolders, once: bool = True)
 def log_counts_per_minute(spark: SparkSession, folders: StreamFolders, once: bool = True) -> DataFrame:
     """Log records per minute of event time and level, late records included."""
     logs = arrivals(spark, folders.landing, LOG_SCHEMA).dropDuplicates(["log_id"])
-    counts = logs.groupBy(F.date_trunc("minute", "ts").alias("minute"), F.upper(trim_all(F.col("level"))).alias("level")).agg(
+    counts = logs.groupBy(F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute"), F.upper(trim_all(F.col("level"))).alias("level")).agg(
         F.count("*").alias("records")
     )
     _aggregate_job(counts, folders, once)
@@ -111,7 +111,7 @@ def request_metrics(spark: SparkSession, folders: StreamFolders, once: bool = Tr
     """Hourly requests, failures and mean processing time, each request counted once."""
     reqs = arrivals(spark, folders.landing, REQUEST_SCHEMA).dropDuplicates(["request_id"])
     failed = (F.col("status_code") == 500) | (F.col("success") == F.lit(False))
-    hourly = reqs.groupBy(F.date_trunc("hour", "received_at").alias("hour")).agg(
+    hourly = reqs.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour")).agg(
         F.count("*").alias("requests"),
         F.count_if(failed).alias("failures"),
         F.avg("processing_time").alias("mean_time"),
