@@ -14,7 +14,7 @@ from tablelens.functions.dates import parse_text_date, trim_all
 from tablelens.functions.missing import present_double
 from tablelens.operators import aggregate as agg
 from tablelens.operators import charts, outliers, quality
-from tablelens.sources.tables import read_table, stored_order
+from tablelens.sources.tables import read_table, read_table_head, stored_order
 
 STAFF = "employees"
 
@@ -149,13 +149,13 @@ WHERE table_name = 'employees' AND data_type IN ('BIGINT', 'INTEGER', 'DOUBLE',
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five stored rows, columns salary, name and emp_id in that order."""
-    emp = staff(spark, folder)
+    emp = read_table_head(spark, folder, STAFF, 5)
     return quality.first_rows(emp, stored_order(emp), 5, ["Salary ", "NAME", "emp_id"])
 
 
 def example_values(spark: SparkSession, folder: str) -> DataFrame:
     """The first five stored values of every column, as text."""
-    emp = staff(spark, folder)
+    emp = read_table_head(spark, folder, STAFF, 5)
     return quality.example_values(emp, stored_order(emp), 5)
 
 

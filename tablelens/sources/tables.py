@@ -25,3 +25,23 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 def stored_order(df: DataFrame) -> list[Column]:
     """Sort keys giving a file scan's stored order (file, then row within the file)."""
     return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+
+
+def read_table_head(spark: SparkSession, folder: str, name: str, rows: int) -> DataFrame:
+    """The table restricted to its first files (in path order) that together hold `rows` rows.
+
+    A preview of a huge table then reads one or a few files instead of all
+    of them; Parquet row counts come from file footers. Combine with
+    `stored_order` to take the first rows.
+    """
+    table = read_table(spark, folder, name)
+    chosen: list[str] = []
+    covered = 0
+    for path in sorted(table.inputFiles()):
+        chosen.append(path)
+        covered += spark.read.schema(table.schema).parquet(path).count()
+        if covered >= rows:
+            break
+    if not chosen:
+        return table
+    return spark.read.schema(table.schema).parquet(*chosen)
