@@ -119,8 +119,8 @@ def number_rows(df: DataFrame, keys: Sequence[Column], name: str = "position") -
 
     Spark sorts by range partitioning; each row's number is its offset
     inside its partition plus the row counts of the partitions before it.
-    The sorted rows are checkpointed to the shared folder first, so the
-    partition layout the offsets describe cannot change on a retry.
+    The sorted rows are written to the shared folder first, so the partition
+    layout the offsets describe cannot change when a task is retried.
     """
     ordered = df.orderBy(*keys)
     tagged = ordered.select(
@@ -128,7 +128,7 @@ def number_rows(df: DataFrame, keys: Sequence[Column], name: str = "position") -
         F.monotonically_increasing_id().alias("_row"),
         *[F.col(quote(c)) for c in df.columns],
     )
-    tagged = cut_lineage(tagged)
+    tagged = cut_lineage(tagged, "sorted")
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     # One row per partition: the running total needs no shuffle of data rows.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -34,7 +34,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tablelens/{label}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder (survives executor loss)."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialise `df` as a Parquet table under the shared folder and read it back.
+
+    The result no longer depends on the plan that produced it: a lost
+    executor re-reads files instead of recomputing (and perhaps
+    re-partitioning) upstream stages. Parquet keeps the copy compact.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
