@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablelens.functions.names import column, resolve
+from tablelens.functions.numeric import strict_text_to_double
 
 
 def is_floating(data_type: T.DataType) -> bool:
@@ -39,11 +40,18 @@ def present(df: DataFrame, name: str) -> Column:
 
 
 def present_double(df: DataFrame, name: str) -> Column:
-    """The present value as DOUBLE (booleans as 0/1), NULL when missing."""
+    """The present value as DOUBLE (booleans as 0/1), NULL when missing.
+
+    Text columns are converted strictly: any value that is not a number
+    fails the job with an error naming the column.
+    """
     data_type = field_type(df, name)
     c = column(df, name)
     if isinstance(data_type, T.BooleanType):
         return c.cast("int").cast("double")
+    if isinstance(data_type, T.StringType):
+        value = strict_text_to_double(c, resolve(df, name))
+        return F.nanvl(value, F.lit(None).cast("double"))
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 

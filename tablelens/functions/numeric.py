@@ -48,3 +48,10 @@ def text_to_long(c: Column) -> Column:
 
 def text_to_boolean(c: Column) -> Column:
     return F.when(c.isin(BOOLEAN_TRUE), F.lit(True)).when(c.isin(BOOLEAN_FALSE), F.lit(False))
+
+
+def strict_text_to_double(c: Column, name: str) -> Column:
+    """DOUBLE value of numeric text; a non-numeric value fails the job, naming the column."""
+    bad = c.isNotNull() & ~is_decimal_text(c)
+    message = F.concat(F.lit(f"column {name!r} holds a non-numeric value: "), c)
+    return F.when(bad, F.raise_error(message)).otherwise(text_to_double(c))

@@ -270,6 +270,11 @@ def quality_report_table(df: DataFrame) -> DataFrame:
     )
 
 
+def quality_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The full quality report: (one row for the table, one row per column)."""
+    return quality_report_table(df), quality_report_columns(df)
+
+
 def data_size(df: DataFrame) -> DataFrame:
     """Logical size in bytes of the present values of each column."""
     names = df.columns

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.missing import field_type, is_floating, is_missing
 from tablelens.functions.names import column, quote, resolve, resolve_all
-from tablelens.functions.numeric import text_to_double
+from tablelens.functions.numeric import is_decimal_text, text_to_double
 from tablelens.workspace import cut_lineage
 
 OPERATORS = (">", ">=", "<", "<=", "==", "!=")
@@ -83,6 +83,20 @@ def lenient_number(df: DataFrame, name: str) -> Column:
     return c.try_cast("double")
 
 
+def convert_if_numeric(df: DataFrame, name: str) -> DataFrame:
+    """Convert a text column to DOUBLE only if every present value is numeric; otherwise leave it.
+
+    The decision is one count over the whole column, taken before any
+    filter, so it never depends on which rows a later predicate keeps.
+    """
+    resolved = resolve(df, name)
+    if not isinstance(field_type(df, resolved), T.StringType):
+        return df
+    c = F.col(quote(resolved))
+    bad = df.agg(F.count_if(c.isNotNull() & ~is_decimal_text(c)).alias("bad")).first()["bad"]
+    return df.withColumn(resolved, text_to_double(c)) if bad == 0 else df
+
+
 def coerce_and_filter(df: DataFrame, name: str, operator: str, value: float) -> DataFrame:
     """Replace a column by its lenient numeric value, drop missing ones, keep `column op value`."""
     resolved = resolve(df, name)

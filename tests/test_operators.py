@@ -253,3 +253,15 @@ def test_chart_spellings(orders):
         charts.chart_data(orders, "radar", "amount")
     with pytest.raises(ValueError):
         charts.chart_data(orders, "scatter", "amount")
+
+
+def test_numeric_text_conversions(spark):
+    # Made-up text columns: clean numbers, and numbers mixed with words and suffixed values.
+    df = spark.createDataFrame([(1, "9", "9"), (2, "10", "abc"), (3, "1e3", "1d")], "id bigint, clean string, mixed string")
+    assert rows.convert_if_numeric(df, "clean").schema["clean"].dataType.typeName() == "double"
+    assert rows.convert_if_numeric(df, "mixed").schema["mixed"].dataType.typeName() == "string"
+    assert outliers.iqr_fences(df, "clean").first()["n"] == 3
+    with pytest.raises(Exception, match="mixed"):
+        outliers.iqr_outliers(df, "mixed").collect()
+    kept = rows.coerce_and_filter(df, "mixed", ">", 5).collect()
+    assert [(r["id"], r["mixed"]) for r in kept] == [(1, 9.0)]
