@@ -65,7 +65,5 @@ def natural_log(a: Column) -> Column:
     return F.when(a > 0, F.log(a))
 
 
-
-
 def keep_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(quote(n)) for n in names])

@@ -35,10 +35,6 @@ FIXED_WIDTH = {
     T.BooleanType: 1,
 }
 
-# Issue names, in the order they are reported.
-ISSUES = ("missing", "constant", "low_cardinality")
-
-
 def type_name(data_type: T.DataType) -> str:
     return data_type.simpleString()
 

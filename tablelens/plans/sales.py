@@ -21,16 +21,12 @@ from tablelens.sources.tables import read_table
 from tablelens.workspace import fresh_folder
 
 SALES = "purchases"
-SALES_COLUMNS = ["order_id", "order_date", "customer_id", "product_id", "amount", "quantity", "region", "loaded_at"]
 
 
 def sales(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SALES)
 
 
-# Reused SQL pieces are spelled out in each query so every query reads on its own.
-
-
 def filter_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sales outside the West region with an amount of at least 100."""
     df = sales(spark, folder)
