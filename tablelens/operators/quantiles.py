@@ -12,7 +12,8 @@ bracketing:
 2. one pass counts, per group, the values below each bracket and inside it,
    which proves the bracket holds the target rank;
 3. brackets still too large are split at approximate grid quantiles and
-   re-counted until each holds at most `bracket_limit` rows;
+   re-counted until each holds at most `BRACKET_LIMIT` rows or a single
+   repeated value;
 4. the rows inside the brackets (a tiny fraction of the table) are reduced
    to (value, multiplicity) and the target ranks are read off a running
    sum, per group and fraction.
@@ -35,8 +36,9 @@ from tablelens.workspace import cut_lineage
 ACCURACY = 10_000
 # Largest group sent to Spark's exact `percentile` (its per-group value map).
 SMALL_GROUP_ROWS = 1_000_000
-# Most distinct values a bracket may hold before the final exact pick (the
-# pick sorts one bracket's distinct values in one task).
+# Most rows a bracket may hold before the final exact pick (the pick sorts
+# one bracket's distinct values in one task); a bracket holding one repeated
+# value is exempt.
 BRACKET_LIMIT = 2_000_000
 # Number of grid fractions used when a bracket must be split further.
 SPLIT_GRID = 200
@@ -46,6 +48,18 @@ BROADCAST_GROUP_ROWS = 200_000
 MAX_ROUNDS = 8
 
 
+def _keep(df: DataFrame, rows: int) -> DataFrame:
+    """Cut the lineage of a per-group state table.
+
+    State small enough to broadcast (it reaches every task through the
+    driver anyway) is rebuilt from its collected rows; larger state is
+    written to the shared folder.
+    """
+    if rows <= BROADCAST_GROUP_ROWS:
+        return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    return cut_lineage(df, "quantile-state")
+
+
 def _key_cols(by: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in by]
 
@@ -108,7 +122,7 @@ def exact_quantiles(
     for p in probs:
         probes += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile_approx("_v", probes, ACCURACY).alias("_probe"))
-    return _bracketed(data, cut_lineage(stats), probs, by, names, group_count)
+    return _bracketed(data, _keep(stats, group_count), probs, by, names, group_count)
 
 
 def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
@@ -130,8 +144,15 @@ def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
 
     for _ in range(MAX_ROUNDS):
         state = _measure(data, state, by, count, group_count)
+        # A closed single-value bracket is done however many rows repeat that value.
+        single = F.transform(
+            F.sequence(F.lit(0), F.lit(count - 1)),
+            lambda i: F.when(
+                (F.col("_lo")[i] == F.col("_hi")[i]) & ~F.col("_lo_open")[i] & ~F.col("_hi_open")[i], F.lit(0)
+            ).otherwise(F.col("_inside")[i]),
+        )
         check = state.agg(
-            F.max(F.array_max("_distinct")).alias("widest"),
+            F.max(F.array_max(single)).alias("widest"),
             F.sum(F.when(F.exists("_ok", lambda ok: ~ok), 1).otherwise(0)).alias("bad"),
         ).first()
         if (check["bad"] or 0) > 0:
@@ -152,9 +173,8 @@ def _measure(data, state, by, count, group_count) -> DataFrame:
     counts = joined.groupBy(*by).agg(
         F.array(*[F.count_if(_below_bracket(v, F.lit(i))) for i in range(count)]).alias("_below"),
         F.array(*[F.count_if(_in_bracket(v, F.lit(i))) for i in range(count)]).alias("_inside"),
-        F.array(*[F.approx_count_distinct(F.when(_in_bracket(v, F.lit(i)), v), 0.02) for i in range(count)]).alias("_distinct"),
     )
-    base = state.drop("_below", "_inside", "_distinct", "_ok")
+    base = state.drop("_below", "_inside", "_ok")
     merged = base.join(counts, by, "inner") if by else base.crossJoin(counts)
     ok = F.transform(
         F.sequence(F.lit(0), F.lit(count - 1)),
@@ -172,7 +192,7 @@ def _measure(data, state, by, count, group_count) -> DataFrame:
             lambda x, i: F.when(F.col("_below")[i] + F.col("_inside")[i] <= F.col("_rhi")[i], F.lit(None).cast("double")).otherwise(x),
         ),
     )
-    return cut_lineage(merged)
+    return _keep(merged, group_count)
 
 
 def _bracket_rows(data, state, by, count, group_count, extra: Sequence[str] = ()) -> DataFrame:
@@ -193,7 +213,7 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
     grid = [j / SPLIT_GRID for j in range(SPLIT_GRID + 1)]
     rows = _bracket_rows(data, state, by, count, group_count)
     edges = rows.groupBy(*by, "_i").agg(F.percentile_approx("_v", grid, ACCURACY).alias("_edges"))
-    edges = cut_lineage(edges)
+    edges = _keep(edges, group_count * count)
     bucketed = _attach(rows, edges, [*by, "_i"], group_count * count).select(
         *by, "_i", "_v", "_edges", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))).alias("_bucket")
     )
@@ -245,7 +265,7 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
         F.col("_new.lo_open").alias("_lo_open"),
         F.col("_new.hi_open").alias("_hi_open"),
     )
-    return cut_lineage(refined)
+    return _keep(refined, group_count)
 
 
 def _pick(data, state, by, names, count, group_count) -> DataFrame:
