@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tablelens.functions.missing import is_floating, not_missing, present, present_double
 from tablelens.functions.names import column, resolve, resolve_all
+from tablelens.operators.joins import attach_constants
 from tablelens.operators.quantiles import exact_quantiles
 
 # Statistic names accepted by `aggregate`, in their canonical order.
@@ -102,7 +103,7 @@ def aggregate(
             grouped = grouped.join(medians, keys, "left")
         else:
             # A global aggregate always yields one row, NULL when no value is present.
-            grouped = grouped.crossJoin(medians.agg(F.max("median").alias("median")))
+            grouped = attach_constants(grouped, medians.agg(F.max("median").alias("median")))
     return grouped.select(*keys, *stats)
 
 
@@ -190,8 +191,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def center_on_mean(df: DataFrame, column_name: str, output: str | None = None) -> DataFrame:
-    """Subtract the column's table-wide mean from every row (a broadcast one-row join)."""
+    """Subtract the column's table-wide mean from every row (the mean enters as a constant)."""
     name = resolve(df, column_name)
     out = output or f"{name}_centered"
     mean = df.agg(F.avg(present_double(df, name)).alias("_mean"))
-    return df.crossJoin(F.broadcast(mean)).withColumn(out, present_double(df, name) - F.col("_mean")).drop("_mean")
+    return attach_constants(df, mean).withColumn(out, present_double(df, name) - F.col("_mean")).drop("_mean")

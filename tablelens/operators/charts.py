@@ -18,6 +18,7 @@ from tablelens.functions.dates import parse_text_date
 from tablelens.functions.missing import field_type, not_missing, present_double
 from tablelens.functions.names import column, quote, resolve
 from tablelens.operators.aggregate import is_numeric_type
+from tablelens.operators.joins import attach_constants
 from tablelens.operators.quantiles import BROADCAST_GROUP_ROWS, exact_quantiles
 from tablelens.operators.rows import number_rows
 
@@ -64,7 +65,7 @@ def value_shares(df: DataFrame, value: str) -> DataFrame:
     """Each non-null value, its count and its percentage of the non-null values."""
     counts = value_counts(df, value, rank=False)
     total = counts.agg(F.sum("count").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return attach_constants(counts, total).select(
         "value", "count", (F.lit(100.0) * F.col("count") / F.col("_total")).alias("share_pct")
     )
 
@@ -83,7 +84,7 @@ def group_shares(df: DataFrame, value: str, key: str, total_name: str | None = N
         name,
         F.when(F.col(name) < 0, F.raise_error(F.concat(F.lit("negative pie slice for category "), F.col(quote(k)).cast("string")))).otherwise(F.col(name)),
     )
-    return checked.crossJoin(F.broadcast(total)).select(
+    return attach_constants(checked, total).select(
         F.col(quote(k)), F.col(name), F.try_divide(F.lit(100.0) * F.col(name), F.col("_all")).alias("share_pct")
     )
 
@@ -186,7 +187,7 @@ def box_stats(df: DataFrame, value: str, key: str | None = None, whisker: float
         side = F.broadcast(fences) if groups <= BROADCAST_GROUP_ROWS else fences
         joined = values.join(side, "_g")
     else:
-        joined = values.crossJoin(F.broadcast(fences))
+        joined = attach_constants(values, fences)
     v = F.col("_v")
     whiskers = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),

@@ -20,3 +20,23 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     rows = small.count()
     side = F.broadcast(small) if rows <= max_rows else small
     return big.join(side, on, how)
+
+
+def one_row(row_df: DataFrame):
+    """The single row of a global aggregate (an aggregate without keys always yields one)."""
+    rows = row_df.take(2)
+    if len(rows) != 1:
+        raise ValueError(f"expected exactly one row of statistics, got {len(rows)}")
+    return rows[0]
+
+
+def attach_constants(df: DataFrame, row_df: DataFrame) -> DataFrame:
+    """Add the values of a one-row statistics table to every row of `df` as constants.
+
+    The statistics are read once (a few values) and enter the plan as
+    literals, so the result is a plain projection of `df`: no join, no
+    shuffle, and filters on the constants stay simple comparisons.
+    Primitive values and arrays of them are supported.
+    """
+    row = one_row(row_df)
+    return df.select("*", *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in row_df.schema.fields])

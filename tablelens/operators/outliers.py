@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.missing import not_missing, present_double
 from tablelens.functions.names import column, quote, resolve
+from tablelens.operators.joins import attach_constants
 from tablelens.operators.quantiles import BROADCAST_GROUP_ROWS, approx_quantiles, exact_quantiles
 
 METHODS = ("iqr", "zscore")
@@ -47,7 +48,7 @@ def iqr_fences(df: DataFrame, name: str, threshold: float = 1.5, group: str | No
 
 def _attach_stats(df: DataFrame, stats: DataFrame, group: str | None) -> DataFrame:
     if not group:
-        return df.crossJoin(F.broadcast(stats))
+        return attach_constants(df, stats)
     key = resolve(df, group)
     keyed = stats.withColumnRenamed("_g", "_key")
     groups = keyed.count()
@@ -82,7 +83,7 @@ def zscore_outliers(df: DataFrame, name: str, threshold: float = 3.0, score: str
     stats = zscore_stats(df, name, threshold).select("mean", "std")
     v = present_double(df, name)
     z = F.try_divide(v - F.col("mean"), F.col("std"))
-    joined = df.crossJoin(F.broadcast(stats)).withColumn("_z", z)
+    joined = attach_constants(df, stats).withColumn("_z", z)
     out = joined.where((F.col("std") > 0) & (F.abs(F.col("_z")) > threshold))
     extra = [F.col("_z").alias(score)] if score else []
     return out.select(*[F.col(quote(c)) for c in df.columns], *extra)
@@ -105,15 +106,16 @@ def outlier_summary(df: DataFrame, name: str, iqr_threshold: float = 1.5, z_thre
     z = zscore_stats(df, name, z_threshold)
     v = present_double(df, name)
     counted = (
-        df.select(v.alias("_v"))
-        .crossJoin(F.broadcast(fences.select(F.col("lower_bound").alias("ilo"), F.col("upper_bound").alias("ihi"))))
-        .crossJoin(F.broadcast(z.select("mean", "std")))
+        attach_constants(
+            attach_constants(df.select(v.alias("_v")), fences.select(F.col("lower_bound").alias("ilo"), F.col("upper_bound").alias("ihi"))),
+            z.select("mean", "std"),
+        )
         .agg(
             F.count_if((F.col("_v") < F.col("ilo")) | (F.col("_v") > F.col("ihi"))).alias("iqr_count"),
             F.count_if((F.col("std") > 0) & (F.abs(F.try_divide(F.col("_v") - F.col("mean"), F.col("std"))) > z_threshold)).alias("z_count"),
         )
     )
-    row = fences.crossJoin(z.select(F.col("mean"), F.col("std"), F.col("lower_bound").alias("zlo"), F.col("upper_bound").alias("zhi"))).crossJoin(counted)
+    row = attach_constants(attach_constants(fences, z.select(F.col("mean"), F.col("std"), F.col("lower_bound").alias("zlo"), F.col("upper_bound").alias("zhi"))), counted)
     null = F.lit(None).cast("double")
     iqr_row = F.struct(
         F.lit("iqr").alias("method"), F.lit(float(iqr_threshold)).alias("threshold"),

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tablelens.functions.missing import is_missing, present, present_double
 from tablelens.functions.names import quote, resolve_all
 from tablelens.operators.aggregate import is_numeric_type, numeric_columns, wide_to_long
+from tablelens.operators.joins import attach_constants
 from tablelens.operators.quantiles import exact_quantiles
 
 # Width in bytes of one present value of each fixed-width type.
@@ -255,7 +256,7 @@ def quality_report_table(df: DataFrame) -> DataFrame:
         F.count_if(F.size("issues") > 0).cast("int").alias("columns_with_issues"),
     )
     dups = duplicate_rows(df)
-    joined = dups.crossJoin(per_column)
+    joined = attach_constants(dups, per_column)
     return joined.select(
         "rows",
         F.lit(columns).cast("int").alias("columns"),

@@ -30,6 +30,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelens.operators.joins import attach_constants
 from tablelens.workspace import cut_lineage
 
 # percentile_approx accuracy used to place brackets: rank error <= n / ACCURACY.
@@ -65,9 +66,12 @@ def _key_cols(by: Sequence[str]) -> list[Column]:
 
 
 def _attach(rows: DataFrame, groups: DataFrame, by: Sequence[str], group_count: int) -> DataFrame:
-    """Join per-group state onto rows; broadcast only when the group table is small."""
+    """Join per-group state onto rows; broadcast only when the group table is small.
+
+    Without groups the state is one row and enters the plan as constants.
+    """
     if not by:
-        return rows.crossJoin(F.broadcast(groups))
+        return attach_constants(rows, groups)
     if group_count <= BROADCAST_GROUP_ROWS:
         return rows.join(F.broadcast(groups), list(by), "inner")
     return rows.join(groups, list(by), "inner")
@@ -175,7 +179,7 @@ def _measure(data, state, by, count, group_count) -> DataFrame:
         F.array(*[F.count_if(_in_bracket(v, F.lit(i))) for i in range(count)]).alias("_inside"),
     )
     base = state.drop("_below", "_inside", "_ok")
-    merged = base.join(counts, by, "inner") if by else base.crossJoin(counts)
+    merged = base.join(counts, by, "inner") if by else attach_constants(base, counts)
     ok = F.transform(
         F.sequence(F.lit(0), F.lit(count - 1)),
         lambda i: (F.col("_below")[i] <= F.col("_rlo")[i]) & (F.col("_below")[i] + F.col("_inside")[i] > F.col("_rhi")[i]),
@@ -251,20 +255,17 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
         F.when(t_hi, e[b_hi - 1]).when(b_hi < F.size(e), e[b_hi]).otherwise(F.col("_t.hi")).alias("hi"),
         F.when(t_hi, F.lit(False)).when(b_hi < F.size(e), F.lit(True)).otherwise(F.col("_t.hi_open")).alias("hi_open"),
     )
-    packed = bounds.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_i", "lo", "hi", "lo_open", "hi_open"))).alias("_new"))
-    base = state.select(*by, "n", "_rlo", "_rhi", "_frac")
-    merged = base.join(packed, by) if by else base.crossJoin(packed)
-    refined = merged.select(
+    entries = bounds.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("_i", "lo", "hi", "lo_open", "hi_open"))).alias("_new"))
+    packed = entries.select(
         *by,
-        "n",
-        "_rlo",
-        "_rhi",
-        "_frac",
         F.col("_new.lo").alias("_lo"),
         F.col("_new.hi").alias("_hi"),
         F.col("_new.lo_open").alias("_lo_open"),
         F.col("_new.hi_open").alias("_hi_open"),
     )
+    base = state.select(*by, "n", "_rlo", "_rhi", "_frac")
+    merged = base.join(packed, by) if by else attach_constants(base, packed)
+    refined = merged.select(*by, "n", "_rlo", "_rhi", "_frac", *BOUNDS)
     return _keep(refined, group_count)
 
 

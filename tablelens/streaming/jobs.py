@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.dates import trim_all
 from tablelens.operators.aggregate import wide_to_long
+from tablelens.operators.joins import attach_constants
 from tablelens.sources.schemas import LISTING_SCHEMA, LOG_SCHEMA, PURCHASE_SCHEMA, REQUEST_SCHEMA
 
 
@@ -134,7 +135,7 @@ def region_totals(spark: SparkSession, folders: StreamFolders, once: bool = True
             F.col("total_amount")
         ),
     )
-    return checked.crossJoin(F.broadcast(overall)).select(
+    return attach_constants(checked, overall).select(
         "region", "total_amount", F.try_divide(F.lit(100.0) * F.col("total_amount"), F.col("_all")).alias("share_pct")
     )
 
