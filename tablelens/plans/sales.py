@@ -158,11 +158,11 @@ SAVED_DERIVATIONS = [
 ]
 
 
-def derive_and_save_csv(spark: SparkSession, folder: str, output: str | None = None, replace: bool = False) -> DataFrame:
+def derive_and_save_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add net and ratio, rescale amount, write the result as CSV and read it back."""
     derived = derive.derive(sales(spark, folder), SAVED_DERIVATIONS)
     target = output or fresh_folder(spark, "derived-sales-csv")
-    write_csv(derived, target, replace=replace)
+    write_csv(derived, target)
     return read_csv_back(spark, target, derived.schema)
 
 

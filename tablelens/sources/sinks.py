@@ -2,8 +2,9 @@
 
 CSV output keeps text exactly: fields are quoted with doubled quotes
 and leading or trailing spaces are kept (Spark trims them by default).
-The caller names the target; by default an existing target is an error
-rather than being silently replaced.
+The caller names the target, and an existing target is an error: the
+library never deletes a path it was given. To replace an output, remove
+it first or write to a new path.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write `df` as a folder of CSV parts with a header row."""
-    df.write.mode("overwrite" if replace else "errorifexists").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write `df` as a folder of CSV parts with a header row; fail if `path` exists."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 # Marks a quoted empty field while reading, so it stays "" instead of becoming NULL.
@@ -51,6 +52,6 @@ def read_csv_back(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return raw.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, replace: bool = False) -> None:
-    """Write `df` as a Parquet table."""
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Write `df` as a Parquet table; fail if `path` exists."""
+    df.write.mode("errorifexists").parquet(path)

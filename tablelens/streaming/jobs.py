@@ -7,9 +7,10 @@ everything that has arrived and stops; run again later it continues
 from its checkpoint, so a stop never loses or repeats input.
 
 Aggregating jobs emit only the keys a batch changed (update mode). The
-sink writes each batch into its own folder, replacing that folder if a
-batch is retried, so the result table is a changelog; `latest_by_key`
-reads its current state. Late rows are never dropped: the jobs set no
+sink appends each batch into its own folder, so the result table is a
+changelog; `latest_by_key` reads its current state. A batch retried after
+a failure appends identical rows, which the read collapses, and nothing
+is ever deleted. Late rows are never dropped: the jobs set no
 watermark, and their state holds one row per key.
 """
 
@@ -60,8 +61,9 @@ def _run(writer, once: bool) -> None:
 
 def _changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One folder per batch, replaced if the batch is retried.
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+        # One folder per batch. A retried batch appends the same rows again,
+        # which `latest_by_key` reads as one row per key.
+        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(f"{table}/batch={batch_id:012d}")
 
     return write
 

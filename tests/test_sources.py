@@ -7,6 +7,7 @@ import io
 import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablelens.sources import catalog, sinks, workbooks
@@ -24,12 +25,8 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     got = {r["id"]: tuple(r) for r in back.collect()}
     assert got[1][1:3] == ('say "hi", then\nleave', "  padded  ") and got[1][4] == dt.datetime(2024, 1, 2, 3, 4, 5, 123456)
     assert str(got[1][3]) == "nan" and got[2][1:] == ("", None, None, None)
-    try:
+    with pytest.raises(Exception, match="(?i)already exists"):
         sinks.write_csv(df, target)
-        raise AssertionError("writing over an existing target must fail")
-    except Exception as error:
-        assert "already exists" in str(error).lower() or "path" in str(error).lower()
-    sinks.write_csv(df, target, replace=True)
 
 
 def xlsx_bytes() -> bytes:
