@@ -136,7 +136,11 @@ def number_rows(df: DataFrame, keys: Sequence[Column], name: str = "position") -
     The sorted rows are written to the shared folder first, so the partition
     layout the offsets describe cannot change when a task is retried.
     """
-    ordered = df.orderBy(*keys)
+    # A per-row id as the last key lets the range partitioner split a block of
+    # identical keys (say, one row repeated for a third of the table) across
+    # tasks; identical rows may take any of their consecutive positions.
+    spread = df.select("*", F.monotonically_increasing_id().alias("_tie"))
+    ordered = spread.orderBy(*keys, F.col("_tie"))
     tagged = ordered.select(
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row"),
