@@ -25,7 +25,7 @@ def listing(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, LISTING)
 
 
-def parsed(spark: SparkSession, folder: str) -> uploads.ParsedUploads:
+def _parsed(spark: SparkSession, folder: str) -> uploads.ParsedUploads:
     return uploads.parse_uploads(read_table(spark, folder, LINES, uploads.LINE_SCHEMA))
 
 
@@ -92,46 +92,46 @@ FROM r GROUP BY resolved_name
 
 def load_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every uploaded CSV file parsed into (file, line, position, column name, value) cells."""
-    return parsed(spark, folder).records()
+    return _parsed(spark, folder).records()
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded CSV records set aside because they have more fields than their header."""
-    return parsed(spark, folder).quarantine()
+    return _parsed(spark, folder).quarantine()
 
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each uploaded CSV column's type decided from all its values, with its missing count."""
-    types = uploads.infer_types(parsed(spark, folder).records())
+    types = uploads.infer_types(_parsed(spark, folder).records())
     return types.select("file_id", "position", "column_name", "inferred_type", "missing_count")
 
 
 def normalise_column_names(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed, lower-cased header names of every uploaded CSV file, with collisions flagged."""
-    return uploads.header_names(parsed(spark, folder))
+    return uploads.header_names(_parsed(spark, folder))
 
 
 def files_with_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Files rejected because two header names normalise to the same name."""
-    names = uploads.header_names(parsed(spark, folder))
+    names = uploads.header_names(_parsed(spark, folder))
     return names.where("collides").groupBy("file_id").agg(F.sort_array(F.collect_set("normalised_name")).alias("colliding_names"))
 
 
 def strict_numeric_cast(spark: SparkSession, folder: str) -> DataFrame:
     """The third column of every uploaded CSV file as numbers, for files where every value is numeric."""
-    converted, _ = uploads.numeric_check(parsed(spark, folder).records(), 3)
+    converted, _ = uploads.numeric_check(_parsed(spark, folder).records(), 3)
     return converted
 
 
 def strict_numeric_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Files whose third column holds a non-numeric value, with the column and one such value."""
-    _, failures = uploads.numeric_check(parsed(spark, folder).records(), 3)
+    _, failures = uploads.numeric_check(_parsed(spark, folder).records(), 3)
     return failures
 
 
 def lenient_numeric_cast(spark: SparkSession, folder: str) -> DataFrame:
     """The third column of every uploaded CSV file as numbers, non-numbers becoming NULL."""
-    return uploads.lenient_numbers(parsed(spark, folder).records(), 3)
+    return uploads.lenient_numbers(_parsed(spark, folder).records(), 3)
 
 
 def _with_file_name(spark: SparkSession, folder: str, per_file: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def _with_file_name(spark: SparkSession, folder: str, per_file: DataFrame) -> Da
 
 def profile_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per uploaded CSV file: header width, records kept, set aside and blank, missing cells, repeats."""
-    profile = _with_file_name(spark, folder, uploads.file_profile(parsed(spark, folder)))
+    profile = _with_file_name(spark, folder, uploads.file_profile(_parsed(spark, folder)))
     return profile.select(
         "file_id", "file_name", "header_fields", "records", "quarantined", "blank_lines", "missing_cells", "duplicate_records"
     )
@@ -149,7 +149,7 @@ def profile_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The data quality score of every uploaded CSV file after loading it with inferred types."""
-    scores = _with_file_name(spark, folder, uploads.file_quality(parsed(spark, folder)))
+    scores = _with_file_name(spark, folder, uploads.file_quality(_parsed(spark, folder)))
     return scores.select("file_id", "file_name", "columns", "columns_with_issues", "quality_score")
 
 
