@@ -53,7 +53,7 @@ def _keep(df: DataFrame, rows: int) -> DataFrame:
     """Cut the lineage of a per-group state table.
 
     State small enough to broadcast (it reaches every task through the
-    driver anyway) is rebuilt from its collected rows; larger state is
+    Spark driver anyway) is rebuilt from its collected rows; larger state is
     written to the shared folder.
     """
     if rows <= BROADCAST_GROUP_ROWS:

@@ -46,15 +46,15 @@ def infer_and_cast(text: DataFrame) -> DataFrame:
             F.coalesce(F.bool_and(is_decimal_text(c)), F.lit(True)).alias(f"d{i}"),
             F.coalesce(F.bool_and(is_boolean_text(c)), F.lit(True)).alias(f"b{i}"),
         ]
-    verdict = cleaned.agg(*exprs).first()
+    decision = cleaned.agg(*exprs).first()
     casts = []
     for i, n in enumerate(names):
         c = F.col(quote(n))
-        if verdict[f"p{i}"] == 0 or (verdict[f"d{i}"] and not verdict[f"i{i}"]):
+        if decision[f"p{i}"] == 0 or (decision[f"d{i}"] and not decision[f"i{i}"]):
             casts.append(text_to_double(c).alias(n))
-        elif verdict[f"i{i}"]:
+        elif decision[f"i{i}"]:
             casts.append(text_to_long(c).alias(n))
-        elif verdict[f"b{i}"]:
+        elif decision[f"b{i}"]:
             casts.append(text_to_boolean(c).alias(n))
         else:
             casts.append(c.alias(n))

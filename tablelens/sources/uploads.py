@@ -210,18 +210,18 @@ def numeric_check(records: DataFrame, position: int) -> tuple[DataFrame, DataFra
     """
     cells = records.where(F.col("position") == position)
     bad = ~is_decimal_text(F.col("value"))
-    verdict = cells.groupBy("file_id", "column_name").agg(
+    decision = cells.groupBy("file_id", "column_name").agg(
         F.count_if(F.col("value").isNotNull() & bad).alias("bad_values"),
         F.min(F.when(F.col("value").isNotNull() & bad, F.col("value"))).alias("example"),
     )
-    failures = verdict.where(F.col("bad_values") > 0).select(
+    failures = decision.where(F.col("bad_values") > 0).select(
         "file_id",
         "column_name",
         "bad_values",
         "example",
         F.concat(F.lit("column "), F.col("column_name"), F.lit(" of file "), F.col("file_id").cast("string"), F.lit(" holds non-numeric value "), F.col("example")).alias("error"),
     )
-    clean = verdict.where(F.col("bad_values") == 0).select("file_id")
+    clean = decision.where(F.col("bad_values") == 0).select("file_id")
     rows = join_small(cells, clean, "file_id", how="left_semi").select("file_id", "line_no", text_to_double(F.col("value")).alias("price"))
     return rows, failures
 
