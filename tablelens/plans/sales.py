@@ -24,6 +24,7 @@ SALES = "purchases"
 
 
 def sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales table as stored."""
     return read_table(spark, folder, SALES)
 
 

@@ -20,6 +20,7 @@ STAFF = "employees"
 
 
 def staff(spark: SparkSession, folder: str) -> DataFrame:
+    """The staff table as stored."""
     return read_table(spark, folder, STAFF)
 
 

@@ -22,6 +22,7 @@ REQUESTS = "request_log"
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The upload folder listing as stored."""
     return read_table(spark, folder, LISTING)
 
 
