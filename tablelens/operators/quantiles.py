@@ -46,17 +46,22 @@ SPLIT_GRID = 200
 # Group tables up to this many rows are broadcast to the data; above it they
 # are joined by shuffle (adaptive execution splits a hot group's partition).
 BROADCAST_GROUP_ROWS = 200_000
+# Per-group state is sized by the values it holds (rows times array
+# lengths): up to BROADCAST_VALUES it is broadcast to the data, up to
+# KEEP_VALUES it is kept as collected rows instead of written out.
+BROADCAST_VALUES = 2_000_000
+KEEP_VALUES = 500_000
 MAX_ROUNDS = 8
 
 
-def _keep(df: DataFrame, rows: int) -> DataFrame:
-    """Cut the lineage of a per-group state table.
+def _keep(df: DataFrame, values: int) -> DataFrame:
+    """Cut the lineage of a per-group state table holding about `values` values.
 
-    State small enough to broadcast (it reaches every task through the
-    Spark driver anyway) is rebuilt from its collected rows; larger state is
-    written to the shared folder.
+    Small state (it reaches every task through the Spark driver anyway when
+    broadcast) is rebuilt from its collected rows; larger state is written
+    to the shared folder.
     """
-    if rows <= BROADCAST_GROUP_ROWS:
+    if values <= KEEP_VALUES:
         return df.sparkSession.createDataFrame(df.collect(), df.schema)
     return cut_lineage(df, "quantile-state")
 
@@ -65,14 +70,14 @@ def _key_cols(by: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in by]
 
 
-def _attach(rows: DataFrame, groups: DataFrame, by: Sequence[str], group_count: int) -> DataFrame:
+def _attach(rows: DataFrame, groups: DataFrame, by: Sequence[str], values: int) -> DataFrame:
     """Join per-group state onto rows; broadcast only when the group table is small.
 
     Without groups the state is one row and enters the plan as constants.
     """
     if not by:
         return attach_constants(rows, groups)
-    if group_count <= BROADCAST_GROUP_ROWS:
+    if values <= BROADCAST_VALUES:
         return rows.join(F.broadcast(groups), list(by), "inner")
     return rows.join(groups, list(by), "inner")
 
@@ -126,7 +131,7 @@ def exact_quantiles(
     for p in probs:
         probes += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile_approx("_v", probes, ACCURACY).alias("_probe"))
-    return _bracketed(data, _keep(stats, group_count), probs, by, names, group_count)
+    return _bracketed(data, _keep(stats, group_count * (2 * len(probs) + 1)), probs, by, names, group_count)
 
 
 def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
@@ -172,7 +177,7 @@ BOUNDS = ["_lo", "_hi", "_lo_open", "_hi_open"]
 
 def _measure(data, state, by, count, group_count) -> DataFrame:
     """Count rows below and inside each bracket; open up brackets that miss their ranks."""
-    joined = _attach(data, state.select(*by, *BOUNDS), by, group_count)
+    joined = _attach(data, state.select(*by, *BOUNDS), by, group_count * 4 * count)
     v = F.col("_v")
     counts = joined.groupBy(*by).agg(
         F.array(*[F.count_if(_below_bracket(v, F.lit(i))) for i in range(count)]).alias("_below"),
@@ -196,11 +201,11 @@ def _measure(data, state, by, count, group_count) -> DataFrame:
             lambda x, i: F.when(F.col("_below")[i] + F.col("_inside")[i] <= F.col("_rhi")[i], F.lit(None).cast("double")).otherwise(x),
         ),
     )
-    return _keep(merged, group_count)
+    return _keep(merged, group_count * 10 * count)
 
 
 def _bracket_rows(data, state, by, count, group_count, extra: Sequence[str] = ()) -> DataFrame:
-    joined = _attach(data, state.select(*by, *BOUNDS, *extra), by, group_count)
+    joined = _attach(data, state.select(*by, *BOUNDS, *extra), by, group_count * (4 + len(extra)) * count)
     hits = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: _in_bracket(F.col("_v"), i))
     return joined.select(*by, "_v", *extra, F.explode(hits).alias("_i"))
 
@@ -217,8 +222,9 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
     grid = [j / SPLIT_GRID for j in range(SPLIT_GRID + 1)]
     rows = _bracket_rows(data, state, by, count, group_count)
     edges = rows.groupBy(*by, "_i").agg(F.percentile_approx("_v", grid, ACCURACY).alias("_edges"))
-    edges = _keep(edges, group_count * count)
-    bucketed = _attach(rows, edges, [*by, "_i"], group_count * count).select(
+    edge_values = group_count * count * (SPLIT_GRID + 1)
+    edges = _keep(edges, edge_values)
+    bucketed = _attach(rows, edges, [*by, "_i"], edge_values).select(
         *by, "_i", "_v", "_edges", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))).alias("_bucket")
     )
     tie = F.when(F.col("_bucket") > 0, F.col("_v") == F.col("_edges")[F.col("_bucket") - 1]).otherwise(F.lit(False))
@@ -266,7 +272,7 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
     base = state.select(*by, "n", "_rlo", "_rhi", "_frac")
     merged = base.join(packed, by) if by else attach_constants(base, packed)
     refined = merged.select(*by, "n", "_rlo", "_rhi", "_frac", *BOUNDS)
-    return _keep(refined, group_count)
+    return _keep(refined, group_count * 8 * count)
 
 
 def _pick(data, state, by, names, count, group_count) -> DataFrame:

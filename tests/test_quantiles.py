@@ -82,3 +82,12 @@ def test_approximate_rank_error(spark):
     for i, p in enumerate([0.25, 0.5, 0.75]):
         rank = np.searchsorted(ordered, row[f"q{i}"], side="right")
         assert abs(rank - p * len(values)) <= len(values) / 1000 + 1
+
+
+def test_large_state_path(spark, tight, monkeypatch):
+    # Force the paths taken when per-group state is too large to collect or broadcast.
+    monkeypatch.setattr(quantiles, "KEEP_VALUES", 0)
+    monkeypatch.setattr(quantiles, "BROADCAST_VALUES", 0)
+    rng = np.random.default_rng(11)
+    groups = {"a": [float(v) for v in np.round(rng.normal(0, 5, 600), 1)], "b": [2.0] * 30 + [1.0, 3.0]}
+    check(run(spark, groups), groups)
