@@ -135,18 +135,21 @@ def exact_quantiles(
 
 
 def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
-    count = len(probs)
-    idx = list(range(count))
+    # Each fraction needs two order statistics (the ranks either side of
+    # p * (n - 1)); each gets its own bracket, so every bracket can shrink to
+    # a single value even when the two ranks hold different values.
+    count = 2 * len(probs)
     positions = [F.lit(p) * (F.col("n") - 1) for p in probs]
-    closed = F.array(*[F.lit(False) for _ in idx])
+    ranks = [r for h in positions for r in (F.floor(h), F.ceil(h))]
+    closed = F.array(*[F.lit(False) for _ in range(count)])
     state = stats.select(
         *by,
         "n",
-        F.array(*[F.floor(h) for h in positions]).alias("_rlo"),
-        F.array(*[F.ceil(h) for h in positions]).alias("_rhi"),
+        F.array(*ranks).alias("_rlo"),
+        F.array(*ranks).alias("_rhi"),
         F.array(*[(h - F.floor(h)) for h in positions]).alias("_frac"),
-        F.array(*[F.col("_probe")[2 * i] for i in idx]).alias("_lo"),
-        F.array(*[F.col("_probe")[2 * i + 1] for i in idx]).alias("_hi"),
+        F.array(*[F.col("_probe")[2 * (t // 2)] for t in range(count)]).alias("_lo"),
+        F.array(*[F.col("_probe")[2 * (t // 2) + 1] for t in range(count)]).alias("_hi"),
         closed.alias("_lo_open"),
         closed.alias("_hi_open"),
     )
@@ -290,16 +293,15 @@ def _pick(data, state, by, names, count, group_count) -> DataFrame:
     distinct = distinct.withColumn("_cum", F.sum("_c").over(w))
     before = F.col("_cum") - F.col("_c")
     hit_lo = (before <= F.col("_klo")) & (F.col("_klo") < F.col("_cum"))
-    hit_hi = (before <= F.col("_khi")) & (F.col("_khi") < F.col("_cum"))
-    picked = distinct.groupBy(*by, "_i").agg(
-        F.max(F.when(hit_lo, F.col("_v"))).alias("_xlo"),
-        F.max(F.when(hit_hi, F.col("_v"))).alias("_xhi"),
-    )
-    frac = state.select(*by, "n", F.posexplode("_frac").alias("_i", "_f"))
-    joined = picked.join(frac, [*by, "_i"])
-    interpolated = F.when(F.col("_f") == 0, F.col("_xlo")).otherwise(F.col("_xlo") + (F.col("_xhi") - F.col("_xlo")) * F.col("_f"))
-    long = joined.select(*by, "n", "_i", interpolated.alias("_q"))
-    return long.groupBy(*by, "n").agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in range(count)])
+    picked = distinct.groupBy(*by, "_i").agg(F.max(F.when(hit_lo, F.col("_v"))).alias("_x"))
+    values = picked.groupBy(*by).agg(*[F.max(F.when(F.col("_i") == t, F.col("_x"))).alias(f"_x{t}") for t in range(count)])
+    frac = state.select(*by, "n", "_frac")
+    joined = values.join(frac, by) if by else attach_constants(values, frac)
+    quantiles = []
+    for i, name in enumerate(names):
+        low, high, f = F.col(f"_x{2 * i}"), F.col(f"_x{2 * i + 1}"), F.col("_frac")[i]
+        quantiles.append(F.when(f == 0, low).otherwise(low + (high - low) * f).alias(name))
+    return joined.select(*by, "n", *quantiles)
 
 
 def approx_quantiles(values: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (), accuracy: int = ACCURACY) -> DataFrame:
