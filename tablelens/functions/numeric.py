@@ -14,11 +14,8 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 # Optional sign, digits with an optional point, optional exponent; or the
-# special values inf, infinity and nan in any case.
-DECIMAL_PATTERN = (
-    r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    r"|(?i:inf|infinity|nan))\s*$"
-)
+# special values inf and nan in any case. Surrounding white space allowed.
+DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?|(?i:inf|nan))\s*$"
 
 # The boolean spellings a loader without options recognises.
 BOOLEAN_TRUE = ["True", "TRUE", "true"]

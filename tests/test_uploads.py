@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows, normalise, spark_rows
 from tests.conftest import data_root
 
 INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
-DEC = re.compile(r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*$")
+DEC = re.compile(r"^\s*[+-]?(?:[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?|(?i:inf|nan))\s*$")
 BOOL = {"True", "TRUE", "true", "False", "FALSE", "false"}
 
 
