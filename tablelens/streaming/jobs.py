@@ -88,21 +88,37 @@ def _aggregate_job(stream: DataFrame, folders: StreamFolders, once: bool) -> Non
     _run(writer, once)
 
 
-def ingest_logs(spark: SparkSession, folders: StreamFolders, once: bool = True) -> DataFrame:
+def once_per_id(stream: DataFrame, key: str, arrival: str, redelivery_window: str | None) -> DataFrame:
+    """Keep the first delivery of every id.
+
+    Without a window the state holds every id ever seen, so a copy is dropped
+    however late it comes. With a window such as "2 days" the state only
+    covers ids delivered within that much arrival time, which bounds it;
+    copies arriving later than the window would then pass again.
+    """
+    if redelivery_window is None:
+        return stream.dropDuplicates([key])
+    # Watermarks need a TIMESTAMP column; arrival times are stored without a zone.
+    marked = stream.withColumn("_arrival", F.col(arrival).cast("timestamp")).withWatermark("_arrival", redelivery_window)
+    return marked.dropDuplicatesWithinWatermark([key]).drop("_arrival")
+
+
+def ingest_logs(spark: SparkSession, folders: StreamFolders, once: bool = True, redelivery_window: str | None = None) -> DataFrame:
     """Append every log record once to the log table, however often it is delivered.
 
-    Deduplication state holds one entry per log_id seen; the file sink and
-    the checkpoint make the appends exactly-once across restarts.
+    Deduplication state holds one entry per log_id seen (see `once_per_id`);
+    the file sink and the checkpoint make the appends exactly-once across
+    restarts.
     """
-    stream = arrivals(spark, folders.landing, LOG_SCHEMA).dropDuplicates(["log_id"])
+    stream = once_per_id(arrivals(spark, folders.landing, LOG_SCHEMA), "log_id", "arrived_at", redelivery_window)
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", folders.checkpoint).option("path", folders.table)
     _run(writer, once)
     return spark.read.schema(LOG_SCHEMA).parquet(folders.table)
 
 
-def log_counts_per_minute(spark: SparkSession, folders: StreamFolders, once: bool = True) -> DataFrame:
+def log_counts_per_minute(spark: SparkSession, folders: StreamFolders, once: bool = True, redelivery_window: str | None = None) -> DataFrame:
     """Log records per minute of event time and level, late records included."""
-    logs = arrivals(spark, folders.landing, LOG_SCHEMA).dropDuplicates(["log_id"])
+    logs = once_per_id(arrivals(spark, folders.landing, LOG_SCHEMA), "log_id", "arrived_at", redelivery_window)
     counts = logs.groupBy(F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute"), F.upper(trim_all(F.col("level"))).alias("level")).agg(
         F.count("*").alias("records")
     )
@@ -110,9 +126,9 @@ def log_counts_per_minute(spark: SparkSession, folders: StreamFolders, once: boo
     return latest_by_key(spark, folders.table, ["minute", "level"], "minute timestamp_ntz, level string, records bigint")
 
 
-def request_metrics(spark: SparkSession, folders: StreamFolders, once: bool = True) -> DataFrame:
+def request_metrics(spark: SparkSession, folders: StreamFolders, once: bool = True, redelivery_window: str | None = None) -> DataFrame:
     """Hourly requests, failures and mean processing time, each request counted once."""
-    reqs = arrivals(spark, folders.landing, REQUEST_SCHEMA).dropDuplicates(["request_id"])
+    reqs = once_per_id(arrivals(spark, folders.landing, REQUEST_SCHEMA), "request_id", "logged_at", redelivery_window)
     failed = (F.col("status_code") == 500) | (F.col("success") == F.lit(False))
     hourly = reqs.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour")).agg(
         F.count("*").alias("requests"),

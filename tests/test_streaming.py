@@ -96,3 +96,13 @@ def test_interrupted_upload_ingest_leaves_nothing_visible(spark, scratch):
     assert sorted((r["file_id"], r["file_name"], r["value"]) for r in full.collect()) == [(1, "one.csv", "1"), (1, "one.csv", "2"), (2, None, "9")]
     assert committed_records(spark, store).count() == 3
     assert ingest_upload_files(spark, lines, listing, store).count() == 3
+
+
+def test_bounded_dedup_window(spark, scratch):
+    # Made-up logs: log 1 is delivered again within a day, so a two-day window still drops the copy.
+    land(spark, scratch, "a", [log_row(1, 0), log_row(2, 1)], LOG_SCHEMA)
+    jobs.ingest_logs(spark, folders(scratch), redelivery_window="2 days")
+    again = log_row(1, 0)
+    land(spark, scratch, "b", [(again[0], again[1], again[2] + dt.timedelta(hours=5), *again[3:]), log_row(3, 2)], LOG_SCHEMA)
+    table = jobs.ingest_logs(spark, folders(scratch), redelivery_window="2 days")
+    assert sorted(r["log_id"] for r in table.collect()) == [1, 2, 3]
