@@ -27,13 +27,12 @@ def _split(df: DataFrame, op: Operation) -> tuple[str, Column]:
     if isinstance(op, tuple):
         name, expr = op
         return name, F.expr(expr) if isinstance(expr, str) else expr
-    # Let Spark read the alias (in any case) so no expression parsing is ours.
-    projected = df.selectExpr(op)
-    name = projected.columns[0]
     if " as " not in op.lower():
         raise ValueError(f"operation {op!r} needs the form 'expression AS name'")
-    body = op[: op.lower().rindex(" as ")]
-    return name, F.expr(body)
+    # Spark parses the expression and its alias (in any case) and checks them
+    # against the table; withColumn then uses the alias as the column name.
+    name = df.selectExpr(op).columns[0]
+    return name, F.expr(op)
 
 
 def derive(df: DataFrame, operations: Sequence[Operation]) -> DataFrame:
