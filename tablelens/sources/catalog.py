@@ -8,6 +8,8 @@ suffix. `list_folder` builds the same listing from a real directory.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,11 +89,12 @@ def list_folder(spark: SparkSession, folder: str, recursive: bool = False) -> Da
     content. That source skips zero-byte files.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower()).load(folder)
-    base = folder.rstrip("/") + "/"
-    path = F.regexp_replace(F.col("path"), r"^file:", "")
+    # Compare paths without their file-system scheme ("file:/x" and "file:///x" are one path).
+    base = re.sub(r"^file:/*", "/", folder.rstrip("/")) + "/"
+    path = F.regexp_replace(F.col("path"), r"^file:/*", "/")
     return files.select(
         F.xxhash64(F.col("path")).alias("file_id"),
-        F.concat(F.lit(FOLDER), F.substring(path, len(base.replace("file:", "")) + 1, 1_000_000)).alias("path"),
+        F.concat(F.lit(FOLDER), F.substring(path, len(base) + 1, 1_000_000)).alias("path"),
         F.regexp_extract(F.col("path"), r"([^/]*)$", 1).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
