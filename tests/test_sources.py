@@ -92,6 +92,9 @@ def test_folder_listing_reads_names_not_content(spark, scratch):
     assert listed == {"sales.csv", "book.xlsx"}
     status = {r["file_name"]: r["status"] for r in catalog.classify_files(listing).collect()}
     assert status["notes.txt"] == "unsupported" and status["sales.csv"] == "ok"
+    as_uri = catalog.list_folder(spark, "file://" + scratch, recursive=True)
+    paths = {r["path"] for r in as_uri.collect()}
+    assert "data/sales.csv" in paths and "data/archive/old.csv" in paths
 
 
 def test_load_table_by_suffix(spark, scratch):
