@@ -68,17 +68,53 @@ def _changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_by_key(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Current state of a changelog table: the last written row of every key."""
+def _read_or_none(reader) -> DataFrame | None:
     try:
-        log = spark.read.parquet(table)
+        return reader()
     except AnalysisException:
+        return None
+
+
+def _changes(spark: SparkSession, table: str) -> DataFrame | None:
+    """Rows of the newest snapshot (if any) and of every batch written after it."""
+    log = _read_or_none(lambda: spark.read.option("basePath", table).parquet(f"{table}/batch=*"))
+    snaps = _read_or_none(lambda: spark.read.option("basePath", table).parquet(f"{table}/snapshot=*"))
+    if snaps is None:
+        return None if log is None else log.drop("batch")
+    upto = snaps.agg(F.max("snapshot")).first()[0]
+    base = snaps.where(F.col("snapshot") == upto).drop("snapshot")
+    if log is None:
+        return base
+    return base.unionByName(log.where(F.col("batch") > upto).drop("batch"))
+
+
+def latest_by_key(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """Current state of a changelog table: the last written row of every key."""
+    log = _changes(spark, table)
+    if log is None:
         return spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in (*keys, "_batch", "batch")]
+    values = [c for c in log.columns if c not in (*keys, "_batch")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
     return latest.select(*keys, "_row.*")
 
 
+def compact_changelog(spark: SparkSession, table: str, keys: Sequence[str]) -> None:
+    """Write the current state as a snapshot so later reads skip the batches before it.
+
+    The snapshot goes into a new folder next to the batches; nothing is
+    deleted, and a running stream keeps appending batches after it.
+    """
+    log = _changes(spark, table)
+    if log is None:
+        return
+    upto = log.agg(F.max("_batch")).first()[0]
+    values = [c for c in log.columns if c not in (*keys, "_batch")]
+    current = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_row"))
+    target = f"{table}/snapshot={upto:012d}"
+    if _read_or_none(lambda: spark.read.parquet(target)) is None:
+        current.select(*keys, "_row.*").write.parquet(target)
+
+
 def _aggregate_job(stream: DataFrame, folders: StreamFolders, once: bool) -> None:
     writer = (
         stream.writeStream.outputMode("update")

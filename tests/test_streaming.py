@@ -106,3 +106,16 @@ def test_bounded_dedup_window(spark, scratch):
     land(spark, scratch, "b", [(again[0], again[1], again[2] + dt.timedelta(hours=5), *again[3:]), log_row(3, 2)], LOG_SCHEMA)
     table = jobs.ingest_logs(spark, folders(scratch), redelivery_window="2 days")
     assert sorted(r["log_id"] for r in table.collect()) == [1, 2, 3]
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch):
+    rows = [sale(1, 10.0, "West"), sale(2, 5.0, "East"), sale(3, 1.0, "West"), sale(4, 2.0, "North")]
+    land(spark, scratch, "a", rows[:2], PURCHASE_SCHEMA)
+    jobs.region_totals(spark, folders(scratch))
+    jobs.compact_changelog(spark, f"{scratch}/table", ["region"])
+    land(spark, scratch, "b", rows[2:], PURCHASE_SCHEMA)
+    totals = {r["region"]: r["total_amount"] for r in jobs.region_totals(spark, folders(scratch)).collect()}
+    assert totals == {"West": 11.0, "East": 5.0, "North": 2.0}
+    jobs.compact_changelog(spark, f"{scratch}/table", ["region"])
+    current = {r["region"]: r["total_amount"] for r in jobs.latest_by_key(spark, f"{scratch}/table", ["region"], "region string, total_amount double").collect()}
+    assert current == totals
