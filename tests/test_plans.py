@@ -56,3 +56,29 @@ def test_scans_do_not_grow_with_width(spark):
     wide = spark.range(100).select(F.col("id"), *[(F.col("id") % (i + 2)).cast("double").alias(f"c{i}") for i in range(12)])
     scans = [len(re.findall(r"Range \(", plan_of(quality.quality_report_table(df)))) for df in (narrow, wide)]
     assert scans[0] == scans[1]
+
+
+def _single_partition_windows(plan: str) -> list[str]:
+    """For each window fed by a single-partition exchange, the operator below that exchange."""
+    lines = plan.split("\n")
+    found = []
+    for i, line in enumerate(lines):
+        if "Window [" not in line:
+            continue
+        for j in range(i + 1, len(lines)):
+            below = lines[j]
+            if "Exchange" in below:
+                if "SinglePartition" in below:
+                    found.append(lines[j + 1].strip() if j + 1 < len(lines) else "")
+                break
+            if "TakeOrderedAndProject" in below or "GlobalLimit" in below:
+                break
+    return found
+
+
+@pytest.mark.parametrize("job", list(_jobs()))
+def test_unpartitioned_windows_only_see_bounded_input(spark, job):
+    plan = plan_of(job(spark, os.path.join(data_root(), "sf0.001")))
+    for child in _single_partition_windows(plan):
+        # Allowed: per-partition row counts (one row per partition) or an aggregate over them.
+        assert "_part" in child, child
