@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablelens.llm import words as W
 from tablelens.llm.columns import with_column
 from tablelens.operators.rows import number_rows
+from tablelens.workspace import cut_lineage
 
 BUCKETS = 2**16
 _PRIOR = 20
@@ -41,32 +42,50 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.append(code[inside], np.zeros(len(again), np.uint32)), np.append(row[:-2][inside], word_row[again])
 
 
-def _counts(documents: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all texts; tasks add up their counts first."""
+def _counts(documents: DataFrame, stratum: Column) -> DataFrame:
+    """How often each bucket occurs in the texts of each stratum; tasks add up their counts first."""
+
+    def rows(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for name, total in totals.items():
+            used = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(total[used])], ["stratum", "bucket", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in W.chunks(batch, "text"):
-                total += np.bincount(_grams(part.column(0))[0], minlength=BUCKETS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
+                buckets, row = _grams(part.column(1))
+                names, own = np.unique(np.asarray(part.column(0)).astype(str), return_inverse=True)
+                for i, name in enumerate(names.tolist()):
+                    totals[name] = totals.get(name, 0) + np.bincount(buckets[own[row] == i], minlength=BUCKETS)
+                if len(totals) > 20:
+                    yield from rows(totals)
+                    totals = {}
+        yield from rows(totals)
 
-    counts = np.zeros(BUCKETS)
-    for row in documents.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        counts[row["bucket"]] = row["n"]
-    return counts
+    texts = documents.select(F.coalesce(stratum.cast("string"), F.lit("")).alias("stratum"), "text")
+    return texts.mapInArrow(count, "stratum string, bucket int, n long").groupBy("stratum", "bucket").agg(F.sum("n").alias("n"))
 
 
-def log_ratios(good: DataFrame, documents: DataFrame) -> np.ndarray:
+def log_ratios(good: DataFrame, documents: DataFrame, stratum: Column) -> np.ndarray:
     """Per bucket, the logarithm of how much more frequent it is in good documents than in all.
 
-    Counts are drawn towards the corpus, so buckets too rare in the sample
-    to judge stay near zero.
+    Good documents are weighted so that each stratum has the same share of
+    them as of the corpus; strata without good documents are left out of
+    both. Counts are drawn towards the corpus, so buckets too rare in the
+    sample to judge stay near zero.
     """
-    own, every = _counts(good), _counts(documents)
-    expected = every * (own.sum() / max(1.0, every.sum()))
-    return np.log((own + _PRIOR) / (expected + _PRIOR))
+    own, every = cut_lineage(_counts(good, stratum), "good-counts"), cut_lineage(_counts(documents, stratum), "all-counts")
+    shares = own.groupBy("stratum").agg(F.sum("n").alias("own")).join(every.groupBy("stratum").agg(F.sum("n").alias("every")), "stratum")
+    shares = shares.select("stratum", (F.col("every") / F.col("own")).alias("weight"), "own", "every")
+    size = shares.agg(F.sum("own"), F.sum("every")).first()
+    sampled = (size[0] or 0) / (size[1] or 1)
+    found = own.join(shares, "stratum").groupBy("bucket").agg(F.sum(own["n"] * F.col("weight")).alias("good"))
+    among = every.join(shares.select("stratum"), "stratum").groupBy("bucket").agg(F.sum("n").alias("all"))
+    ratios = np.zeros(BUCKETS)
+    for row in among.join(found, "bucket", "left").collect():  # one row per bucket
+        ratios[row["bucket"]] = np.log(((row["good"] or 0) * sampled + _PRIOR) / (row["all"] * sampled + _PRIOR))
+    return ratios
 
 
 def good_sample(documents: DataFrame, labels: DataFrame, good: Column, rows: int = 20_000, doc_id: str = "doc_id") -> DataFrame:
@@ -75,9 +94,9 @@ def good_sample(documents: DataFrame, labels: DataFrame, good: Column, rows: int
     return documents.join(F.broadcast(chosen), doc_id, "left_semi")
 
 
-def importance(documents: DataFrame, good: DataFrame, name: str = "log_ratio") -> DataFrame:
+def importance(documents: DataFrame, good: DataFrame, stratum: Column, name: str = "log_ratio") -> DataFrame:
     """`documents` with the logarithm of their importance; texts without n-grams have 0."""
-    weights = documents.sparkSession.sparkContext.broadcast(log_ratios(good, documents))
+    weights = documents.sparkSession.sparkContext.broadcast(log_ratios(good, documents, stratum))
 
     def score(column: pa.Array) -> Iterator[pa.Array]:
         for part in W.chunks(pa.RecordBatch.from_arrays([column], ["text"]), "text"):
@@ -87,9 +106,13 @@ def importance(documents: DataFrame, good: DataFrame, name: str = "log_ratio") -
     return with_column(documents, name, "text", "double", score)
 
 
-def resample(documents: DataFrame, good: DataFrame, k: int | None = None, margin: float = 5.0, temperature: float = 0.1, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
+def resample(documents: DataFrame, good: DataFrame, stratum: Column | None = None, k: int | None = None, margin: float = 5.0, temperature: float = 0.1, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
     """The `k` documents drawn by importance, with their `log_ratio`.
 
+    `good` has the documents to resemble. `stratum`, such as a language, says
+    what the choice must not depend on: its values keep their shares, and
+    documents of a value without good examples stay near importance 0.
+
     Without `k`, as many are drawn as have an importance above exp(-margin);
     the margin spares good documents too short to tell. `temperature` scales
     the noise: 1 samples in proportion to importance, values near 0 keep the
@@ -101,7 +124,7 @@ def resample(documents: DataFrame, good: DataFrame, k: int | None = None, margin
     all have 0, and without `k` all are kept. Columns stay as they are; one
     called `log_ratio` is replaced.
     """
-    scored = importance(documents, good)
+    scored = importance(documents, good, F.lit("") if stratum is None else stratum)
     spread = (F.pmod(F.xxhash64(doc_id, "text", F.lit(seed)), F.lit(2**40)) + 0.5) / float(2**40)
     key = F.col("log_ratio") - F.lit(float(temperature)) * F.log(-F.log(spread))
     keys = scored.select(key.alias("key"), (F.col("log_ratio") >= -margin).alias("likely"))

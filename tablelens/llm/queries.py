@@ -57,7 +57,7 @@ def good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> Da
     """Documents drawn for their likeness to those labelled good and harmless."""
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     sample = quality.good_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), good)
-    return quality.resample(documents, sample)
+    return quality.resample(documents, sample, stratum=F.col("lang"))
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
