@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.llm import words as W
@@ -45,9 +45,9 @@ def removed_words(documents: DataFrame, window: int = 35, doc_id: str = "doc_id"
     each other, and each gets a row.
     """
     docs = documents.select(F.col(doc_id).alias("doc"), "text", F.xxhash64(doc_id, "text").alias("key"))
-    anchors = docs.select("key", "text").mapInArrow(_anchors(window), "print long, key long, at int")
-    shared = _repeated(anchors).groupBy("key").agg(F.collect_set("at").alias("anchors"))
-    windows = docs.select("key", "text").join(shared, "key").mapInArrow(_windows(window), "print long, key long, at int")
+    anchors = _repeated(docs.select("key", "text").mapInArrow(_anchors(window), _ROWS)).groupBy("key").agg(F.collect_set("at").alias("anchors"))
+    # Both joins take the same columns of the documents, so Spark shuffles the texts once.
+    windows = docs.join(anchors, "key").select("key", "text", "anchors", "doc").mapInArrow(_windows(window), _ROWS)
     found = _repeated(windows).groupBy("key").agg(F.collect_set("at").alias("repeats"))
     id_type = docs.schema["doc"].dataType.simpleString()
     return (
@@ -57,14 +57,26 @@ def removed_words(documents: DataFrame, window: int = 35, doc_id: str = "doc_id"
     )
 
 
+_ROWS = "print long, key long, at int, several boolean, later boolean"
+
+
 def _repeated(prints: DataFrame) -> DataFrame:
-    """Rows whose fingerprint occurs more than once; counts combine before the shuffle, and the join splits hot prints."""
-    often = prints.groupBy("print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("print")
-    return prints.join(often, "print", "left_semi")
+    """Places (`key`, `at`) whose fingerprint occurs more than once.
+
+    What repeats within one chunk of a task is known to repeat. Only its
+    first row there is shuffled, to tell other chunks, so a passage that a
+    third of all documents share does not crowd one task.
+    """
+    first = prints.where("NOT later").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("print")))
+    return first.where("n > 1 OR several").select("key", "at").unionByName(prints.where("later").select("key", "at"))
 
 
 def _rows(prints: np.ndarray, keys: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(keys), pa.array(at.astype(np.int32))], ["print", "key", "at"])
+    """Fingerprints with their places, and whether each occurs several times here, and earlier here."""
+    _, first, number, counts = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+    later = np.ones(len(prints), bool)
+    later[first] = False
+    return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(keys), pa.array(at.astype(np.int32)), pa.array(counts[number] > 1), pa.array(later)], ["print", "key", "at", "several", "later"])
 
 
 def _anchors(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
