@@ -9,15 +9,16 @@ block. Sketches are therefore joined on equal blocks, per band of sizes,
 and every candidate is verified on the shingles themselves.
 
 Large groups of near copies would give a quadratic number of pairs. So the
-documents that share a block are first compared with one leader each, and
-the components found that way are merged; only then are the remaining
-documents of different components that share a block compared in full.
+documents that share a block are first compared with one leader each and
+follow it if they link; only then are documents that follow different
+leaders and share a block compared in full.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -175,25 +176,38 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8
     columns = "set long, n long, shingles array<long>, " + ", ".join(f"{p} long" for p in _PARITY)
     members = cut_lineage(texts.mapInArrow(_members(width), columns).dropDuplicates(["set"]), "set-members")
 
+    links = []
     for probe in range(probes):
-        nodes = _merge(nodes, _verified(_led_pairs(blocks, nodes, probe), members, similarity))
-    nodes = _merge(nodes, _verified(_open_pairs(blocks, nodes, members, similarity), members, similarity))
+        links.append(cut_lineage(_verified(_led_pairs(blocks, nodes, probe), members, similarity), "links"))
+        nodes = cut_lineage(_follow(nodes, links[-1]), "sets")
+    links.append(_verified(_open_pairs(blocks, nodes, members, similarity), members, similarity))
+    merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "set")
 
-    grouped = profiles.join(nodes.select("set", "component"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    grouped = profiles.join(merged, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = grouped.where("n > 0").groupBy("component").agg(F.min("doc").alias("component_id"))
     named = grouped.join(smallest, (grouped["component"] == smallest["component"]) & (grouped["n"] > 0), "left")
     return named.select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"))
 
 
 def _led_pairs(blocks: DataFrame, nodes: DataFrame, probe: int) -> DataFrame:
-    """Each set paired with a leader of every block it shares: the most copied set first, later any set of another component."""
-    order = F.struct("copies", "set", "component") if probe == 0 else F.struct(F.xxhash64("set", F.lit(probe)), "set", "component")
+    """Sets that stand alone (`a`), each with a leader (`b`) of every block it shares.
+
+    The first leader of a block is its most copied set, as near copies often
+    derive from it; later ones are sets that already follow another.
+    """
+    follows = F.col("component") != F.col("set")
+    order = F.struct("copies", "set", "component") if probe == 0 else F.struct(follows.alias("follows"), F.xxhash64("set", F.lit(probe)).alias("any"), "set", "component")
     placed = blocks.join(nodes.select("set", "copies", "component"), "set")
-    leaders = placed.groupBy("key").agg(F.max(order).alias("one"), F.min(order).alias("other"))
-    met = placed.join(leaders, "key")
-    leader = F.when(F.col("one.component") != F.col("component"), F.col("one")).otherwise(F.col("other"))
-    met = met.withColumn("leader", leader).where("leader.component <> component")
-    return met.select(F.least("set", "leader.set").alias("a"), F.greatest("set", "leader.set").alias("b")).distinct()
+    leaders = placed.groupBy("key").agg(F.max(order).alias("leader"))
+    met = placed.join(leaders, "key").where(~follows & (F.col("leader.component") != F.col("component")))
+    return met.select(F.col("set").alias("a"), F.col("leader.set").alias("b")).distinct()
+
+
+def _follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Nodes that take over the component of the most copied leader they link to; equal components are always connected."""
+    leader = nodes.select(F.col("set").alias("b"), F.struct("copies", "set", "component").alias("leader"))
+    led = links.join(leader, "b").groupBy(F.col("a").alias("set")).agg(F.max("leader").alias("leader"))
+    return nodes.join(led, "set", "left").select("set", "copies", F.coalesce("leader.component", "component").alias("component"))
 
 
 def _open_pairs(blocks: DataFrame, nodes: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
@@ -222,12 +236,3 @@ def _verified(pairs: DataFrame, members: DataFrame, similarity: float) -> DataFr
     common = F.size(F.array_intersect("x", "y"))
     met = likely.join(own, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("all"))
     return met.where(F.col("common") * 1000 >= F.col("all") * round(similarity * 1000)).select("a", "b")
-
-
-def _merge(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Nodes with the components that the links connect given one label."""
-    label = nodes.select("set", "component")
-    ends = links.join(label.select(F.col("set").alias("a"), F.col("component").alias("x")), "a").join(label.select(F.col("set").alias("b"), F.col("component").alias("y")), "b")
-    merged = connected_components(ends.select(F.col("x").alias("a"), F.col("y").alias("b")))
-    joined = nodes.join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")), "component", "left")
-    return cut_lineage(joined.select("set", "copies", F.coalesce("merged", "component").alias("component")), "sets")
