@@ -39,7 +39,8 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, page_id:
     page = pages.select(F.col(page_id).alias("id"), "url", F.coalesce("html", F.lit("")).alias("payload"))
     page = page.withColumn("bytes", F.octet_length("payload")).withColumn("digest", base32_sha1(F.col("payload")))
     first = page.where(F.col("bytes") >= revisit_from).groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    page = page.join(first.select("digest", "first"), "digest", "left")
+    # Stored first, so that Spark knows its size and moves the pages only if it is large.
+    page = page.join(cut_lineage(first.select("digest", "first"), "repeated-pages"), "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("bytes"), F.lit(_END))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("payload")))
