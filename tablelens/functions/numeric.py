@@ -15,7 +15,7 @@ INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 
 # Optional sign, digits with an optional point, optional exponent; or the
 # special values inf and nan in any case. Surrounding white space allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?|(?i:inf|nan))\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|nan))\s*$"
 
 # The boolean spellings a loader without options recognises.
 BOOLEAN_TRUE = ["True", "TRUE", "true"]
@@ -43,6 +43,11 @@ def text_to_long(c: Column) -> Column:
     return F.when(is_integer_text(c), F.trim(c).try_cast("bigint"))
 
 
+def text_to_whole_number(c: Column) -> Column:
+    """Integer text as DECIMAL(38,0), which holds whole numbers beyond BIGINT."""
+    return F.when(is_integer_text(c), F.trim(c).try_cast("decimal(38,0)"))
+
+
 def text_to_boolean(c: Column) -> Column:
     return F.when(c.isin(BOOLEAN_TRUE), F.lit(True)).when(c.isin(BOOLEAN_FALSE), F.lit(False))
 

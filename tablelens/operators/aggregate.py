@@ -89,6 +89,8 @@ def aggregate(
     keys = [key] if key else []
     rows = df.where(column(df, key).isNotNull()) if key else df
     if column_name is None:
+        if funcs:
+            raise UnknownStatistic(f"name the column to compute {', '.join(funcs)} of")
         return rows.groupBy(*[column(df, k) for k in keys]).agg(F.count("*").alias("count"))
     name = resolve(df, column_name)
     data_type = df.schema[name].dataType

@@ -18,7 +18,7 @@ from tablelens.functions.dates import parse_text_date
 from tablelens.functions.missing import field_type, not_missing, present_double
 from tablelens.functions.names import column, quote, resolve
 from tablelens.operators.aggregate import is_numeric_type
-from tablelens.operators.joins import attach_constants
+from tablelens.operators.joins import attach_constants, one_row
 from tablelens.operators.quantiles import BROADCAST_GROUP_ROWS, exact_quantiles
 from tablelens.operators.rows import number_rows
 
@@ -108,6 +108,8 @@ def _bin_of(v: Column, lo: float, width: float, k: int) -> Column:
     The quotient gives a first guess; comparing with the bin's own edges
     (computed exactly as the bin table computes them) fixes last-bit cases.
     """
+    if width == 0:  # the values are too large for edges half a unit apart
+        return F.lit(k)
     guess = F.floor((v - F.lit(lo)) / F.lit(width)).cast("bigint") + 1
     guess = F.least(F.greatest(guess, F.lit(1)), F.lit(k))
     lower = F.lit(lo) + (guess - 1) * F.lit(width)
@@ -187,13 +189,16 @@ def box_stats(df: DataFrame, value: str, key: str | None = None, whisker: float
         side = F.broadcast(fences) if groups <= BROADCAST_GROUP_ROWS else fences
         joined = values.join(side, "_g")
     else:
-        joined = attach_constants(values, fences)
+        fences = df.sparkSession.createDataFrame([one_row(fences)], fences.schema)
+        joined = attach_constants(values, fences).select("_v", "_lo", "_hi")
     v = F.col("_v")
-    whiskers = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
+    whiskers = joined.groupBy(*([*by, "n", "q1", "median", "q3"] if key else [])).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
         F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
     )
+    if not key:  # one row, even without any value
+        whiskers = attach_constants(whiskers, fences)
     out = whiskers.select(
         *([F.col("_g").alias(resolve(df, key))] if key else []),
         F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "lower_whisker", "upper_whisker", F.col("outliers").cast("bigint").alias("outliers")

@@ -47,6 +47,8 @@ def iqr_fences(df: DataFrame, name: str, threshold: float = 1.5, group: str | No
 
 
 def _attach_stats(df: DataFrame, stats: DataFrame, group: str | None) -> DataFrame:
+    """Add each statistic as `_stat_<name>`, so that columns of the table may be called like it."""
+    stats = stats.select(*[F.col(c).alias(c if c == "_g" else f"_stat_{c}") for c in stats.columns])
     if not group:
         return attach_constants(df, stats)
     key = resolve(df, group)
@@ -62,8 +64,8 @@ def iqr_outliers(df: DataFrame, name: str, threshold: float = 1.5, group: str |
     kept = [c for c in ("q1", "q3", "lower_bound", "upper_bound") if c in keep_stats]
     joined = _attach_stats(df, stats.select(*(["_g"] if group else []), "q1", "q3", "lower_bound", "upper_bound"), group)
     v = present_double(df, name)
-    out = joined.where(v.isNotNull() & ((v < F.col("lower_bound")) | (v > F.col("upper_bound"))))
-    return out.select(*[F.col(quote(c)) for c in df.columns], *kept)
+    out = joined.where(v.isNotNull() & ((v < F.col("_stat_lower_bound")) | (v > F.col("_stat_upper_bound"))))
+    return out.select(*[F.col(quote(c)) for c in df.columns], *[F.col(f"_stat_{c}").alias(c) for c in kept])
 
 
 def zscore_stats(df: DataFrame, name: str, threshold: float = 3.0) -> DataFrame:
@@ -82,9 +84,9 @@ def zscore_outliers(df: DataFrame, name: str, threshold: float = 3.0, score: str
     """Rows with |(x - mean) / std| > threshold; none when std is 0 or undefined."""
     stats = zscore_stats(df, name, threshold).select("mean", "std")
     v = present_double(df, name)
-    z = F.try_divide(v - F.col("mean"), F.col("std"))
-    joined = attach_constants(df, stats).withColumn("_z", z)
-    out = joined.where((F.col("std") > 0) & (F.abs(F.col("_z")) > threshold))
+    z = F.try_divide(v - F.col("_stat_mean"), F.col("_stat_std"))
+    joined = _attach_stats(df, stats, None).withColumn("_z", z)
+    out = joined.where((F.col("_stat_std") > 0) & (F.abs(F.col("_z")) > threshold))
     extra = [F.col("_z").alias(score)] if score else []
     return out.select(*[F.col(quote(c)) for c in df.columns], *extra)
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tablelens.functions.missing import is_missing, present, present_double
 from tablelens.functions.names import quote, resolve_all
 from tablelens.operators.aggregate import is_numeric_type, numeric_columns, wide_to_long
-from tablelens.operators.joins import attach_constants
+from tablelens.operators.joins import attach_constants, one_row
 from tablelens.operators.quantiles import exact_quantiles
 
 # Width in bytes of one present value of each fixed-width type.
@@ -126,12 +126,24 @@ def _moment_exprs(df: DataFrame, indexed: Sequence[tuple[int, str]]) -> list[Col
             F.stddev_pop(v).alias(f"sdp{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),
-            F.skewness(v).alias(f"g1_{i}"),
-            F.kurtosis(v).alias(f"g2_{i}"),
         ]
     return exprs
 
 
+def _with_shape(df: DataFrame, row: DataFrame, indexed: Sequence[tuple[int, str]]) -> DataFrame:
+    """Add the third and fourth standardised moments of each column to its other moments.
+
+    Values are standardised before they are raised to a power, so spreads
+    whose own powers would vanish still give the right shape.
+    """
+    known, exprs = one_row(row), []
+    for i, name in indexed:
+        z = F.try_divide(present_double(df, name) - F.lit(known[f"mean{i}"]), F.lit(known[f"sdp{i}"]))
+        exprs += [F.avg(z * z * z).alias(f"g1_{i}"), (F.avg(z * z * z * z) - 3).alias(f"g2_{i}")]
+    constants = df.sparkSession.createDataFrame([known], row.schema)
+    return attach_constants(constants, df.agg(*exprs)) if exprs else constants
+
+
 MOMENT_FIELDS = {
     "n": ("n{i}", "bigint"),
     "mean": ("mean{i}", "double"),
@@ -150,7 +162,8 @@ def _shape_columns() -> list[Column]:
 
 
 def _moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    row = df.agg(*_moment_exprs(df, list(enumerate(names))))
+    indexed = list(enumerate(names))
+    row = _with_shape(df, df.agg(*_moment_exprs(df, indexed)), indexed)
     long = wide_to_long(row, names, MOMENT_FIELDS)
     return long.select("column_name", "position", "n", *_shape_columns())
 
@@ -186,10 +199,10 @@ def _issue_frame(df: DataFrame, with_moments: bool = False) -> DataFrame:
     names = df.columns
     numeric = [n for n in names if is_numeric_type(df.schema[n].dataType)]
     exprs = [F.count("*").alias("rows"), *[F.count_if(is_missing(df, n)).alias(f"m{i}") for i, n in enumerate(names)]]
-    if with_moments:
-        # Moments of the numeric columns, indexed by their place among all columns.
-        exprs += _moment_exprs(df, [(i, n) for i, n in enumerate(names) if n in numeric])
-    row = df.agg(*exprs)
+    # Moments of the numeric columns, indexed by their place among all columns.
+    indexed = [(i, n) for i, n in enumerate(names) if n in numeric] if with_moments else []
+    row = df.agg(*exprs, *_moment_exprs(df, indexed))
+    row = _with_shape(df, row, indexed) if indexed else row
     fields = {"missing_count": ("m{i}", "bigint"), "rows": ("rows", "bigint")}
     if with_moments:
         fields.update(MOMENT_FIELDS)

@@ -51,7 +51,6 @@ BROADCAST_GROUP_ROWS = 200_000
 # KEEP_VALUES it is kept as collected rows instead of written out.
 BROADCAST_VALUES = 2_000_000
 KEEP_VALUES = 500_000
-MAX_ROUNDS = 8
 
 
 def _keep(df: DataFrame, values: int) -> DataFrame:
@@ -120,7 +119,7 @@ def exact_quantiles(
     summary = sizes.agg(F.count("*").alias("groups"), F.max("n").alias("largest")).first()
     group_count, largest = summary["groups"], summary["largest"] or 0
 
-    if largest <= SMALL_GROUP_ROWS and not always_bracket:
+    if not largest or (largest <= SMALL_GROUP_ROWS and not always_bracket):
         # Every group's value map is bounded by SMALL_GROUP_ROWS entries.
         exact = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile("_v", probs).alias("_q"))
         return exact.select(*by, "n", *[F.col("_q")[i].alias(names[i]) for i in range(len(probs))])
@@ -154,7 +153,8 @@ def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
         closed.alias("_hi_open"),
     )
 
-    for _ in range(MAX_ROUNDS):
+    seen = set()
+    while True:
         state = _measure(data, state, by, count, group_count)
         # A closed single-value bracket is done however many rows repeat that value.
         single = F.transform(
@@ -167,12 +167,15 @@ def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
             F.max(F.array_max(single)).alias("widest"),
             F.sum(F.when(F.exists("_ok", lambda ok: ~ok), 1).otherwise(0)).alias("bad"),
         ).first()
+        progress = (check["widest"], check["bad"])
+        if progress in seen:
+            raise RuntimeError("exact quantile brackets no longer shrink")
+        seen.add(progress)
         if (check["bad"] or 0) > 0:
             continue  # some brackets were opened up; count them again
         if (check["widest"] or 0) <= BRACKET_LIMIT:
-            return _pick(data, state, by, names, count, group_count)
+            return _pick(data, state, by, names, probs, count, group_count)
         state = _refine(data, state, by, count, group_count)
-    raise RuntimeError("exact quantile brackets did not converge")
 
 
 BOUNDS = ["_lo", "_hi", "_lo_open", "_hi_open"]
@@ -278,7 +281,7 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
     return _keep(refined, group_count * 8 * count)
 
 
-def _pick(data, state, by, names, count, group_count) -> DataFrame:
+def _pick(data, state, by, names, probs, count, group_count) -> DataFrame:
     """Read the target order statistics off the (small) bracket contents."""
     local = state.select(
         *by,
@@ -299,8 +302,10 @@ def _pick(data, state, by, names, count, group_count) -> DataFrame:
     joined = values.join(frac, by) if by else attach_constants(values, frac)
     quantiles = []
     for i, name in enumerate(names):
-        low, high, f = F.col(f"_x{2 * i}"), F.col(f"_x{2 * i + 1}"), F.col("_frac")[i]
-        quantiles.append(F.when(f == 0, low).otherwise(low + (high - low) * f).alias(name))
+        low, high, h = F.col(f"_x{2 * i}"), F.col(f"_x{2 * i + 1}"), F.lit(probs[i]) * (F.col("n") - 1)
+        # The same arithmetic as Spark's percentile, so group size never changes a result.
+        between = (F.ceil(h) - h) * low + (h - F.floor(h)) * high
+        quantiles.append(F.when(low == high, low).otherwise(between).alias(name))
     return joined.select(*by, "n", *quantiles)
 
 

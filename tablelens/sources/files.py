@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.names import quote
-from tablelens.functions.numeric import is_boolean_text, is_decimal_text, is_integer_text, text_to_boolean, text_to_double, text_to_long
+from tablelens.functions.numeric import is_boolean_text, is_decimal_text, is_integer_text, text_to_boolean, text_to_double, text_to_long, text_to_whole_number
 from tablelens.sources.uploads import missing_to_null
 from tablelens.sources.workbooks import read_xlsx_cells, typed_cells
 
@@ -43,6 +43,8 @@ def infer_and_cast(text: DataFrame) -> DataFrame:
         exprs += [
             F.count(c).alias(f"p{i}"),
             F.coalesce(F.bool_and(is_integer_text(c)), F.lit(True)).alias(f"i{i}"),
+            F.count(text_to_long(c)).alias(f"l{i}"),
+            F.count(text_to_whole_number(c)).alias(f"w{i}"),
             F.coalesce(F.bool_and(is_decimal_text(c)), F.lit(True)).alias(f"d{i}"),
             F.coalesce(F.bool_and(is_boolean_text(c)), F.lit(True)).alias(f"b{i}"),
         ]
@@ -53,7 +55,9 @@ def infer_and_cast(text: DataFrame) -> DataFrame:
         if decision[f"p{i}"] == 0 or (decision[f"d{i}"] and not decision[f"i{i}"]):
             casts.append(text_to_double(c).alias(n))
         elif decision[f"i{i}"]:
-            casts.append(text_to_long(c).alias(n))
+            # Numbers too large for one type take the next that holds them all, text at last.
+            held = {decision[f"w{i}"]: text_to_whole_number(c), decision[f"l{i}"]: text_to_long(c)}
+            casts.append(held.get(decision[f"p{i}"], c).alias(n))
         elif decision[f"b{i}"]:
             casts.append(text_to_boolean(c).alias(n))
         else:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.dates import trim_all
-from tablelens.functions.numeric import is_boolean_text, is_decimal_text, is_integer_text, text_to_double, text_to_long
+from tablelens.functions.numeric import is_boolean_text, is_decimal_text, is_integer_text, text_to_double, text_to_whole_number
 from tablelens.operators.joins import BROADCAST_ROWS, join_small
 
 # The text values a CSV loader without options reads as missing.
@@ -48,10 +48,10 @@ MISSING_TOKENS = [
     "null",
 ]
 
-# One CSV field: quoted chunks ("" escapes a quote) or plain characters,
-# starting at the line start or right after a comma.
-FIELD_PATTERN = r'(?<=^|,)((?:"(?:[^"]++|"")*+"|[^,"]++)*+)'
-QUOTED_CHUNK = r'"((?:[^"]++|"")*+)"'
+# One CSV field, starting at the line start or right after a comma. Quotes
+# enclose a field only at its start; elsewhere, or never closed, they are text.
+FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line string"
 
@@ -59,7 +59,12 @@ LINE_SCHEMA = "file_id bigint, line_no bigint, line string"
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line, enclosing quotes removed and `""` read as `"`."""
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.replace(F.regexp_replace(f, QUOTED_CHUNK, "$1"), F.lit('""'), F.lit('"')))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(QUOTED_FIELD), F.concat(inner, F.regexp_extract(field, QUOTED_FIELD, 2))).otherwise(field)
+
+    return F.transform(raw, unquoted)
 
 
 def missing_to_null(value: Column) -> Column:
@@ -182,7 +187,7 @@ def numeric_distinct(records: DataFrame) -> DataFrame:
     """Distinct present integer and decimal values of every column."""
     v = F.col("value")
     return records.groupBy("file_id", "position").agg(
-        F.count_distinct(text_to_long(v)).alias("distinct_long"),
+        F.count_distinct(text_to_whole_number(v)).alias("distinct_long"),
         F.count_distinct(text_to_double(v)).alias("distinct_double"),
     )
 

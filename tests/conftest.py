@@ -32,7 +32,7 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tablelens-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablelens-ckpt-"))
     yield session
 
 
