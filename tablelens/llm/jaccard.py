@@ -145,7 +145,7 @@ def _members(width: int) -> Callable:
     return _mapper(make)
 
 
-def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8, probes: int = 2, doc_id: str = "doc_id") -> DataFrame:
+def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8, probes: int = 1, doc_id: str = "doc_id") -> DataFrame:
     """Groups of documents connected by links of at least `similarity`.
 
     A document's set holds its distinct shingles of `width` words, A-Z in
