@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -115,10 +114,19 @@ def _mapper(make: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Itera
     return run
 
 
+def _parities(prints: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, which of its PARITY_BITS classes of fingerprints have an odd number of members, as 64-bit columns."""
+    rows = len(first) - 1
+    bit = np.repeat(np.arange(rows), np.diff(first)) * PARITY_BITS + (prints % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=rows * PARITY_BITS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(rows, -1).T
+
+
 def _profiles(width: int) -> Callable:
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
         prints, first = shingle_sets(part.column(2), width)
-        return pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(np.diff(first)), pa.array(set_ids(prints, first))], ["doc", "row", "n", "set"])
+        columns = [part.column(0), part.column(1), pa.array(np.diff(first)), pa.array(set_ids(prints, first)), *(pa.array(p) for p in _parities(prints, first))]
+        return pa.RecordBatch.from_arrays(columns, ["doc", "row", "n", "set", *_PARITY])
 
     return _mapper(make)
 
@@ -135,17 +143,12 @@ def _blocks(width: int, bands: Bands) -> Callable:
 def _members(width: int) -> Callable:
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
         prints, first = shingle_sets(part.column(0), width)
-        rows, sizes = len(part), np.diff(first)
-        bit = np.repeat(np.arange(rows), sizes) * PARITY_BITS + (prints % np.uint64(PARITY_BITS)).astype(np.int64)
-        odd = (np.bincount(bit, minlength=rows * PARITY_BITS) & 1).astype(np.uint8)
-        parity = np.packbits(odd).view(np.int64).reshape(rows, -1)
-        columns = [pa.array(set_ids(prints, first)), pa.array(sizes), W.lists(prints.view(np.int64), sizes, pa.int64()), *(pa.array(p) for p in parity.T)]
-        return pa.RecordBatch.from_arrays(columns, ["set", "n", "shingles", *_PARITY])
+        return pa.RecordBatch.from_arrays([pa.array(set_ids(prints, first)), W.lists(prints.view(np.int64), np.diff(first), pa.int64())], ["set", "shingles"])
 
     return _mapper(make)
 
 
-def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8, probes: int = 1, doc_id: str = "doc_id") -> DataFrame:
+def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8, doc_id: str = "doc_id") -> DataFrame:
     """Groups of documents connected by links of at least `similarity`.
 
     A document's set holds its distinct shingles of `width` words, A-Z in
@@ -157,31 +160,23 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8
     Null, empty and blank texts have no shingles and link with nothing.
     Documents with equal sets always link, repeated rows among them. A null
     id takes part, but never names a group that has another id.
-
-    `probes` is the number of passes that compare documents with single
-    leaders before the rest is compared in full; it changes the work, never
-    the result.
     """
     bands = Bands(similarity)
     docs = documents.select(F.col(doc_id).alias("doc"), F.xxhash64(doc_id, "text").alias("row"), "text")
     id_type = docs.schema["doc"].dataType.simpleString()
-    profiles = cut_lineage(docs.mapInArrow(_profiles(width), f"doc {id_type}, row long, n long, set long"), "shingle-sets")
-    sets = profiles.where("n > 0").groupBy("set").agg(F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"))
+    parities = ", ".join(f"{p} long" for p in _PARITY)
+    profiles = cut_lineage(docs.mapInArrow(_profiles(width), f"doc {id_type}, row long, n long, set long, {parities}"), "shingle-sets")
+    sets = profiles.where("n > 0").groupBy("set").agg(F.count(F.lit(1)).alias("copies"), *(F.min(c).alias(c) for c in ("row", "n", *_PARITY)))
 
     blocks = docs.select("text").mapInArrow(_blocks(width, bands), "key long, set long")
     shared = blocks.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("key")
-    blocks = cut_lineage(blocks.join(shared, "key", "left_semi").distinct(), "shared-blocks")
-    nodes = cut_lineage(sets.join(blocks.select("set").distinct(), "set", "left_semi").withColumn("component", F.col("set")), "sets")
-    texts = docs.join(nodes.select("row"), "row", "left_semi").select("text")
-    columns = "set long, n long, shingles array<long>, " + ", ".join(f"{p} long" for p in _PARITY)
-    members = cut_lineage(texts.mapInArrow(_members(width), columns).dropDuplicates(["set"]), "set-members")
-
-    links = []
-    for probe in range(probes):
-        links.append(cut_lineage(_verified(_led_pairs(blocks, nodes, probe), members, similarity), "links"))
-        nodes = cut_lineage(_follow(nodes, links[-1]), "sets")
-    links.append(_verified(_open_pairs(blocks, nodes, members, similarity), members, similarity))
-    merged = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "set")
+    blocks = cut_lineage(blocks.join(cut_lineage(shared, "shared-keys"), "key", "left_semi").distinct(), "shared-blocks")
+    nodes = cut_lineage(sets.join(blocks.select("set").distinct(), "set", "left_semi"), "sets")
+
+    led = cut_lineage(_verified(_led_pairs(blocks, nodes, similarity), docs, nodes, width, similarity), "links")
+    nodes = cut_lineage(_follow(nodes, led), "sets")
+    rest = _verified(_open_pairs(blocks, nodes, similarity), docs, nodes, width, similarity)
+    merged = connected_components(led.unionByName(rest)).withColumnRenamed("node", "set")
 
     grouped = profiles.join(merged, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = grouped.where("n > 0").groupBy("component").agg(F.min("doc").alias("component_id"))
@@ -189,32 +184,32 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8
     return named.select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"))
 
 
-def _led_pairs(blocks: DataFrame, nodes: DataFrame, probe: int) -> DataFrame:
-    """Sets that stand alone (`a`), each with a leader (`b`) of every block it shares.
+def _led_pairs(blocks: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Each set (`a`) with the leader (`b`) of every block it shares, where sizes and parities allow a link.
 
-    The first leader of a block is its most copied set, as near copies often
-    derive from it; later ones are sets that already follow another.
+    A block's leader is its most copied set, as near copies often derive from it.
     """
-    follows = F.col("component") != F.col("set")
-    order = F.struct("copies", "set", "component") if probe == 0 else F.struct(follows.alias("follows"), F.xxhash64("set", F.lit(probe)).alias("any"), "set", "component")
-    placed = blocks.join(nodes.select("set", "copies", "component"), "set")
-    leaders = placed.groupBy("key").agg(F.max(order).alias("leader"))
-    met = placed.join(leaders, "key").where(~follows & (F.col("leader.component") != F.col("component")))
-    return met.select(F.col("set").alias("a"), F.col("leader.set").alias("b")).distinct()
+    placed = blocks.join(nodes.select("set", "copies"), "set")
+    leaders = placed.groupBy("key").agg(F.max(F.struct("copies", "set")).alias("leader"))
+    met = placed.join(leaders, "key").where("leader.set <> set").select(F.col("set").alias("a"), F.col("leader.set").alias("b")).distinct()
+    known = nodes.select("set", "n", *_PARITY)
+    a, b = known.alias("a"), known.alias("b")
+    likely = met.alias("met").join(a, F.col("met.a") == F.col("a.set")).join(b, (F.col("met.b") == F.col("b.set")) & _may_link(similarity))
+    return likely.select("met.a", "met.b")
 
 
 def _follow(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Nodes that take over the component of the most copied leader they link to; equal components are always connected."""
-    leader = nodes.select(F.col("set").alias("b"), F.struct("copies", "set", "component").alias("leader"))
+    """Nodes with a `component`: the most copied leader they link to, or themselves; equal components are always connected."""
+    leader = nodes.select(F.col("set").alias("b"), F.struct("copies", "set").alias("leader"))
     led = links.join(leader, "b").groupBy(F.col("a").alias("set")).agg(F.max("leader").alias("leader"))
-    return nodes.join(led, "set", "left").select("set", "copies", F.coalesce("leader.component", "component").alias("component"))
+    return nodes.join(led, "set", "left").withColumn("component", F.coalesce("leader.set", "set")).drop("leader")
 
 
-def _open_pairs(blocks: DataFrame, nodes: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+def _open_pairs(blocks: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
     """Every pair of sets of different components that share a block and whose sizes and parities allow a link."""
     placed = blocks.join(nodes.select("set", "component"), "set")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    placed = placed.join(mixed, "key", "left_semi").join(members.drop("shingles"), "set")
+    placed = placed.join(mixed, "key", "left_semi").join(nodes.select("set", "n", *_PARITY), "set")
     a, b = placed.alias("a"), placed.alias("b")
     meets = (F.col("a.key") == F.col("b.key")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component"))
     return a.join(b, meets & _may_link(similarity)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
@@ -226,13 +221,14 @@ def _may_link(similarity: float) -> Column:
     return differing <= (F.col("a.n") + F.col("b.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
 
-def _verified(pairs: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets reach the similarity."""
-    small = members.drop("shingles")
-    a, b = small.alias("a"), small.alias("b")
-    likely = pairs.alias("p").join(a, F.col("p.a") == F.col("a.set")).join(b, (F.col("p.b") == F.col("b.set")) & _may_link(similarity))
-    likely = likely.select(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The pairs whose shingle sets reach the similarity; only texts that occur in a pair are read into shingles."""
+    pairs = cut_lineage(pairs, "likely-pairs")
+    used = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    rows = cut_lineage(nodes.join(used, "set", "left_semi").select("row"), "compared-rows")
+    texts = docs.join(rows, "row", "left_semi").select("text")
+    members = texts.mapInArrow(_members(width), "set long, shingles array<long>").dropDuplicates(["set"])
     own, other = members.select(F.col("set").alias("a"), F.col("shingles").alias("x")), members.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
-    met = likely.join(own, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("all"))
+    met = pairs.join(own, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("all"))
     return met.where(F.col("common") * 1000 >= F.col("all") * round(similarity * 1000)).select("a", "b")
