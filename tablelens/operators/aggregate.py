@@ -86,27 +86,28 @@ def aggregate(
     computed over present values; `median` is exact and interpolated.
     """
     key = resolve(df, group_by) if group_by else None
-    keys = [key] if key else []
     rows = df.where(column(df, key).isNotNull()) if key else df
+    # The key has a name of its own until the end, as it may be called like a statistic.
+    keys, by = ([column(df, key).alias("_key")], ["_key"]) if key else ([], [])
     if column_name is None:
         if funcs:
             raise UnknownStatistic(f"name the column to compute {', '.join(funcs)} of")
-        return rows.groupBy(*[column(df, k) for k in keys]).agg(F.count("*").alias("count"))
+        return rows.groupBy(*keys).agg(F.count("*").alias("count")).select(*[F.col(k).alias(key) for k in by], "count")
     name = resolve(df, column_name)
     data_type = df.schema[name].dataType
     stats = check_statistics(funcs)
     value = present(df, name)
     exprs = [_stat_expr(s, value, data_type).alias(s) for s in stats if s != "median"]
-    grouped = rows.groupBy(*[column(df, k) for k in keys]).agg(*(exprs or [F.count("*").alias("_rows")]))
+    grouped = rows.groupBy(*keys).agg(*(exprs or [F.count("*").alias("_rows")]))
     if "median" in stats:
-        values = rows.where(not_missing(df, name)).select(*[column(df, k) for k in keys], value.cast("double").alias("_v"))
-        medians = exact_quantiles(values, "_v", [0.5], by=keys, names=["median"]).drop("n")
+        values = rows.where(not_missing(df, name)).select(*keys, value.cast("double").alias("_v"))
+        medians = exact_quantiles(values, "_v", [0.5], by=by, names=["median"]).drop("n")
         if keys:
-            grouped = grouped.join(medians, keys, "left")
+            grouped = grouped.join(medians, by, "left")
         else:
             # A global aggregate always yields one row, NULL when no value is present.
             grouped = attach_constants(grouped, medians.agg(F.max("median").alias("median")))
-    return grouped.select(*keys, *stats)
+    return grouped.select(*[F.col(k).alias(key) for k in by], *stats)
 
 
 def count_rows(df: DataFrame, group_by: str) -> DataFrame:

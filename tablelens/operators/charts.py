@@ -9,6 +9,8 @@ quartiles, totals) are one small row joined back by broadcast.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,13 +120,27 @@ def _bin_of(v: Column, lo: float, width: float, k: int) -> Column:
     return F.least(F.greatest(fixed, F.lit(1)), F.lit(k)).cast("int")
 
 
-def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
-    """Equal-width histogram with `bins` bins from min to max; empty bins kept."""
+def histogram(df: DataFrame, value: str, bins: int | Sequence[float] = 10) -> DataFrame:
+    """Histogram with `bins` equal bins from min to max, or with the given bin edges; empty bins kept."""
     values = _present(df, value)
+    if not isinstance(bins, int):
+        return _histogram_between(values, [float(e) for e in bins])
     stats = values.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
     return _histogram(values, stats["lo"], stats["hi"], bins)
 
 
+def _histogram_between(values: DataFrame, edges: list[float]) -> DataFrame:
+    """Counts between neighbouring edges; the last bin includes its upper edge, values beyond the edges do not count."""
+    if len(edges) < 2 or not all(a < b for a, b in pairwise(edges)):
+        raise ValueError("give at least two bin edges in ascending order")
+    v = F.col("_v")
+    passed = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge <= v))
+    inside = values.where(v.between(edges[0], edges[-1]))
+    counts = inside.groupBy(F.least(passed, F.lit(len(edges) - 1)).alias("bin")).agg(F.count("*").alias("count"))
+    table = values.sparkSession.createDataFrame([(i, *ends) for i, ends in enumerate(pairwise(edges), 1)], "bin int, lower double, upper double")
+    return table.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+
+
 def _histogram(values: DataFrame, lo: float | None, hi: float | None, k: int) -> DataFrame:
     spark = values.sparkSession
     if lo is None:
@@ -165,15 +181,18 @@ def scatter_points(df: DataFrame, x: str, y: str, keep: tuple[str, ...] = ()) ->
     return df.where(not_missing(df, x) & not_missing(df, y)).select(*extra, xs.alias("x"), ys.alias("y"))
 
 
-def line_points(df: DataFrame, x: str, y: str, tie_breaker: str, name: str = "point") -> DataFrame:
-    """Points ordered by x (dates, timestamps, numbers or dates held as text), numbered from 1."""
+def line_points(df: DataFrame, x: str, y: str, tie_breaker: str | None = None, name: str = "point") -> DataFrame:
+    """Points ordered by x (dates, timestamps, numbers or dates held as text), numbered from 1.
+
+    Equal x are ordered by the column `tie_breaker`, which is then returned too, or by y.
+    """
     x_type = field_type(df, x)
     xs = parse_text_date(column(df, x)) if isinstance(x_type, T.StringType) else column(df, x)
     ys = present_double(df, y)
-    t = resolve(df, tie_breaker)
-    points = df.select(column(df, t), xs.alias("x"), ys.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    numbered = number_rows(points, [F.col("x").asc(), F.col(quote(t)).asc()], name=name)
-    return numbered.select(name, quote(t), "x", "y")
+    ties = [column(df, tie_breaker).alias("_id")] if tie_breaker else []
+    points = df.select(*ties, xs.alias("x"), ys.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    numbered = number_rows(points, [F.col("x").asc(), F.col("_id" if ties else "y").asc()], name=name)
+    return numbered.select(name, *[F.col("_id").alias(resolve(df, tie_breaker)) for _ in ties], "x", "y")
 
 
 def box_stats(df: DataFrame, value: str, key: str | None = None, whisker: float = 1.5) -> DataFrame:
@@ -227,11 +246,11 @@ def chart_kind(spelling: str) -> str:
     return kind
 
 
-def chart_data(df: DataFrame, plot_type: str, y_col: str, x_col: str | None = None, group_by: str | None = None, bins: int | str = "auto") -> DataFrame:
+def chart_data(df: DataFrame, plot_type: str, y_col: str, x_col: str | None = None, group_by: str | None = None, bins: int | str | Sequence[float] = "auto") -> DataFrame:
     """Dispatch a chart request to the operator computing its data.
 
     bar: category means of y by group_by (or x_col), or value counts of y;
-    hist: histogram of y (`bins` an integer or "auto"); scatter and line:
+    hist: histogram of y (`bins` a number, bin edges or "auto"); scatter and line:
     (x, y) points; box: box statistics of y, per group_by when given;
     pie: category shares of y by group_by, or value shares of y.
     """
@@ -240,13 +259,13 @@ def chart_data(df: DataFrame, plot_type: str, y_col: str, x_col: str | None = No
         key = group_by or x_col
         return category_means(df, y_col, key) if key else value_counts(df, y_col)
     if kind == "hist":
-        return auto_histogram(df, y_col) if bins == "auto" else histogram(df, y_col, int(bins))
+        return auto_histogram(df, y_col) if bins == "auto" else histogram(df, y_col, int(bins) if isinstance(bins, str) else bins)
     if kind in ("scatter", "line"):
         if not x_col:
             raise ValueError(f"a {kind} chart needs x_col")
         if kind == "scatter":
             return scatter_points(df, x_col, y_col)
-        return line_points(df, x_col, y_col, tie_breaker=x_col)
+        return line_points(df, x_col, y_col)
     if kind == "box":
         return box_stats(df, y_col, group_by)
     return group_shares(df, y_col, group_by) if group_by else value_shares(df, y_col)

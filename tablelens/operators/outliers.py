@@ -68,10 +68,13 @@ def iqr_outliers(df: DataFrame, name: str, threshold: float = 1.5, group: str |
     return out.select(*[F.col(quote(c)) for c in df.columns], *[F.col(f"_stat_{c}").alias(c) for c in kept])
 
 
-def zscore_stats(df: DataFrame, name: str, threshold: float = 3.0) -> DataFrame:
+def zscore_stats(df: DataFrame, name: str, threshold: float = 3.0, group: str | None = None) -> DataFrame:
+    """Count, mean, standard deviation and the bounds they set (per group `_g` when given)."""
     v = present_double(df, name)
-    stats = df.agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.count(v).alias("n"))
+    rows = df.where(column(df, group).isNotNull()).groupBy(column(df, group).alias("_g")) if group else df
+    stats = rows.agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.count(v).alias("n"))
     return stats.select(
+        *(["_g"] if group else []),
         "n",
         "mean",
         "std",
@@ -80,12 +83,12 @@ def zscore_stats(df: DataFrame, name: str, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def zscore_outliers(df: DataFrame, name: str, threshold: float = 3.0, score: str | None = "z") -> DataFrame:
-    """Rows with |(x - mean) / std| > threshold; none when std is 0 or undefined."""
-    stats = zscore_stats(df, name, threshold).select("mean", "std")
+def zscore_outliers(df: DataFrame, name: str, threshold: float = 3.0, score: str | None = "z", group: str | None = None) -> DataFrame:
+    """Rows with |(x - mean) / std| > threshold, within their own group when given; none when std is 0 or undefined."""
+    stats = zscore_stats(df, name, threshold, group).select(*(["_g"] if group else []), "mean", "std")
     v = present_double(df, name)
     z = F.try_divide(v - F.col("_stat_mean"), F.col("_stat_std"))
-    joined = _attach_stats(df, stats, None).withColumn("_z", z)
+    joined = _attach_stats(df, stats, group).withColumn("_z", z)
     out = joined.where((F.col("_stat_std") > 0) & (F.abs(F.col("_z")) > threshold))
     extra = [F.col("_z").alias(score)] if score else []
     return out.select(*[F.col(quote(c)) for c in df.columns], *extra)

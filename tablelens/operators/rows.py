@@ -33,11 +33,32 @@ class Comparison:
     value: Any
 
 
-def comparison(df: DataFrame, cond: Comparison) -> Column:
+def _is_number(value: Any) -> bool:
+    if isinstance(value, bool):
+        return False
+    try:
+        float(value)
+    except (TypeError, ValueError):
+        return False
+    return True
+
+
+def numeric_text_columns(df: DataFrame, conditions: Sequence[Comparison]) -> set[str]:
+    """Text columns compared with a number that hold nothing but numbers, over all rows of `df`."""
+    compared = {resolve(df, c.column) for c in conditions if _is_number(c.value)}
+    texts = sorted(n for n in compared if isinstance(field_type(df, n), T.StringType))
+    if not texts:
+        return set()
+    numeric = df.agg(*[F.bool_and(is_decimal_text(column(df, n))) for n in texts]).first()
+    return {n for n, all_numbers in zip(texts, numeric) if all_numbers}
+
+
+def comparison(df: DataFrame, cond: Comparison, as_number: bool = False) -> Column:
     """Predicate for one comparison with the missing-value rules users expect.
 
     `!=` holds for a missing value; every other operator fails on it. NaN
-    in a float column counts as missing. Text compares exactly.
+    in a float column counts as missing. Text compares exactly, or by its
+    numeric value with `as_number`.
     """
     op = "==" if cond.operator == "=" else cond.operator
     if op not in OPERATORS:
@@ -45,6 +66,11 @@ def comparison(df: DataFrame, cond: Comparison) -> Column:
     c = column(df, cond.column)
     value = F.lit(cond.value)
     missing = is_missing(df, cond.column)
+    if as_number:
+        c = F.nanvl(text_to_double(c), F.lit(None).cast("double"))
+        value, missing = F.lit(float(cond.value)), c.isNull()
+    elif isinstance(field_type(df, cond.column), T.StringType):
+        value = F.lit(str(cond.value))
     if op == "!=":
         return missing | (c != value)
     test = {">": c > value, ">=": c >= value, "<": c < value, "<=": c <= value, "==": c == value}[op]
@@ -55,12 +81,18 @@ def comparison(df: DataFrame, cond: Comparison) -> Column:
 
 
 def filter_rows(df: DataFrame, conditions: Sequence[Comparison]) -> DataFrame:
-    """Rows meeting every comparison (a conjunction)."""
+    """Rows meeting every comparison (a conjunction).
+
+    A text column of nothing but numbers compares with a number by value, so
+    "10" is more than 9; its texts are returned unchanged.
+    """
     if not conditions:
         raise ValueError("give at least one comparison")
-    predicate = comparison(df, conditions[0])
-    for cond in conditions[1:]:
-        predicate = predicate & comparison(df, cond)
+    numeric = numeric_text_columns(df, conditions)
+    tests = [comparison(df, c, resolve(df, c.column) in numeric) for c in conditions]
+    predicate = tests[0]
+    for test in tests[1:]:
+        predicate = predicate & test
     return df.where(predicate)
 
 

@@ -19,6 +19,9 @@ from tablelens.sources.tables import read_table, read_table_head, stored_order
 STAFF = "employees"
 
 
+AGE_BANDS = (20, 30, 40, 50, 65)
+
+
 def staff(spark: SparkSession, folder: str) -> DataFrame:
     """The staff table as stored."""
     return read_table(spark, folder, STAFF)
@@ -192,6 +195,20 @@ WHERE s.sd > 0 AND abs(((CASE WHEN isnan(e.salary) THEN NULL ELSE e.salary END)
 """
 
 
+def outliers_zscore_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees whose salary lies more than three standard deviations from the mean of their department."""
+    return outliers.zscore_outliers(staff(spark, folder), "salary", 3.0, group="department")
+
+
+OUTLIERS_ZSCORE_BY_GROUP_SQL = """
+WITH v AS (SELECT *, CASE WHEN NOT isnan(salary) THEN salary END AS v FROM employees),
+s AS (SELECT department, avg(v) AS m, stddev_samp(v) AS sd FROM v GROUP BY department)
+SELECT v.* EXCLUDE (v), (v.v - s.m) / s.sd AS z
+FROM v JOIN s USING (department)
+WHERE s.sd > 0 AND abs((v.v - s.m) / s.sd) > 3
+"""
+
+
 def center_on_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee with salary minus the table-wide mean salary."""
     return agg.center_on_mean(staff(spark, folder), "salary", "salary_centered")
@@ -252,6 +269,19 @@ FROM b
 """
 
 
+def histogram_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Employees per age band."""
+    return charts.histogram(staff(spark, folder), "age", AGE_BANDS)
+
+
+HISTOGRAM_EDGES_SQL = """
+WITH bands(bin, lower, upper) AS (VALUES (1, 20.0::DOUBLE, 30.0::DOUBLE), (2, 30, 40), (3, 40, 50), (4, 50, 65))
+SELECT bin, lower, upper, count(age) AS count
+FROM bands LEFT JOIN employees ON age >= lower AND (age < upper OR (bin = 4 AND age = upper))
+GROUP BY ALL
+"""
+
+
 def scatter_points(spark: SparkSession, folder: str) -> DataFrame:
     """(age, salary) points of employees with both values present."""
     return charts.scatter_points(staff(spark, folder), "age", "salary", keep=("emp_id",))

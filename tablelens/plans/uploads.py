@@ -118,6 +118,16 @@ def files_with_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return names.where("collides").groupBy("file_id").agg(F.sort_array(F.collect_set("normalised_name")).alias("colliding_names"))
 
 
+def column_name_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """The names that each uploaded file's columns get when it is loaded with normalised names."""
+    return uploads.name_mapping(_parsed(spark, folder))[0]
+
+
+def column_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that have no such mapping, as two of their columns would get the same name."""
+    return uploads.name_mapping(_parsed(spark, folder))[1]
+
+
 def strict_numeric_cast(spark: SparkSession, folder: str) -> DataFrame:
     """The third column of every uploaded CSV file as numbers, for files where every value is numeric."""
     converted, _ = uploads.numeric_check(_parsed(spark, folder).records(), 3)

@@ -207,6 +207,15 @@ def header_names(parsed: ParsedUploads) -> DataFrame:
     )
 
 
+def name_mapping(parsed: ParsedUploads) -> tuple[DataFrame, DataFrame]:
+    """How to rename each file's columns to trimmed lower-case names: (mapping, files in which new names collide)."""
+    renamed = parsed.headers.select("file_id", "names", F.transform("names", lambda n: F.lower(trim_all(n))).alias("targets"))
+    distinct = F.size(F.array_distinct("targets")) == F.size("targets")
+    pairs = F.posexplode(F.arrays_zip(F.col("names").alias("source_name"), F.col("targets").alias("target_name"))).alias("pos", "pair")
+    mapping = renamed.where(distinct).select("file_id", pairs).select("file_id", (F.col("pos") + 1).cast("int").alias("position"), "pair.source_name", "pair.target_name")
+    return mapping, renamed.where(~distinct).select("file_id", F.col("names").alias("source_names"))
+
+
 def numeric_check(records: DataFrame, position: int) -> tuple[DataFrame, DataFrame]:
     """Strict conversion of one column: (converted rows of clean files, failing files).
 
