@@ -70,7 +70,8 @@ def secret_digests(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
     by_form = secrets.KINDS[:3]
     spans = lambda column: F.concat_ws(",", F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in by_form]
+    kinds = F.col("secrets.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in by_form]
     return found.select("doc_id", *counts, F.sha2(spans(F.filter("secrets", lambda s: s["kind"].isin(*by_form))), 256).alias("base_sha256"), spans(F.col("secrets")).alias("spans"))
 
 
