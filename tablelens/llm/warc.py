@@ -10,10 +10,13 @@ inside pages, which are then joined back together.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelens.workspace import cut_lineage
+from tablelens.workspace import cut_lineage, fresh_folder
 
 VERSION_LINE = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
@@ -73,25 +76,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     states; reading goes on with the first version line after that. An empty
     folder gives no records.
     """
-    lines = spark.read.option("lineSep", VERSION_LINE).text(path)
-    cut = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start"), F.monotonically_increasing_id().alias("place"))
-    cut = cut.withColumn("size", F.octet_length("value").cast("long") + len(VERSION_LINE))
-    by_file = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = cut.groupBy("file", "block_start").agg(F.sum("size").alias("bytes"))
-    blocks = blocks.select("file", "block_start", F.coalesce(F.sum("bytes").over(by_file), F.lit(0)).alias("base"))
-    in_block = Window.partitionBy("file", "block_start").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.col("base") + F.coalesce(F.sum("size").over(in_block), F.lit(0)) - len(VERSION_LINE)
-
     header = F.substring_index("value", _END, 1)
     length = F.coalesce(F.regexp_extract(header, r"(?im)^Content-Length:[ \t]*(\d{1,18})", 1).try_cast("long"), F.lit(0))
     end = F.octet_length(header) + len(_END) + length + len(_END)
-    cut = cut.withColumn("step", end + len(VERSION_LINE))
+    size = F.octet_length("value").cast("long") + len(VERSION_LINE)
 
-    blocks = cut_lineage(blocks, "archive-blocks")
-    places = cut.drop("value").join(blocks, ["file", "block_start"]).withColumn("offset", offset).where("offset >= 0")
-    inner = cut_lineage(_inside_records(places.select("file", "offset", "size", "step")), "archive-breaks")
-    whole = cut.join(blocks, ["file", "block_start"]).withColumn("offset", offset).where("offset >= 0")
-    whole = whole.join(inner, ["file", "offset"], "left").select("file", "offset", "value", "owner")
+    lines = spark.read.option("lineSep", VERSION_LINE).text(path)
+    cut = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start"), size.alias("size"), (end + len(VERSION_LINE)).alias("step"))
+    # Stored once: where Spark splits a file can differ between two scans of it.
+    stored = fresh_folder(spark, "archive-cuts")
+    cut.mapInArrow(_with_bytes_before, "value string, file string, block_start long, size long, step long, before long").write.option("compression", "zstd").parquet(stored)
+    cut = spark.read.parquet(stored)
+
+    by_file = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = cut.groupBy("file", "block_start").agg(F.sum("size").alias("bytes"))
+    blocks = cut_lineage(blocks.select("file", "block_start", F.coalesce(F.sum("bytes").over(by_file), F.lit(0)).alias("base")), "archive-blocks")
+    cut = cut.join(blocks, ["file", "block_start"]).withColumn("offset", F.col("base") + F.col("before") - len(VERSION_LINE)).where("offset >= 0")
+    inner = cut_lineage(_inside_records(cut.select("file", "offset", "size", "step")), "archive-breaks")
+    whole = cut.join(inner, ["file", "offset"], "left").select("file", "offset", "value", "owner")
     parts = F.array_sort(F.collect_list(F.struct("offset", "value")))
     joined = whole.where("owner IS NOT NULL").groupBy("file", F.col("owner").alias("offset")).agg(F.array_join(F.transform(parts, lambda p: p["value"]), VERSION_LINE).alias("value"))
     records = whole.where("owner IS NULL").select("file", "offset", "value").unionByName(joined)
@@ -99,6 +101,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return records.withColumn("header", header).select("file", "offset", "header", content.alias("block"))
 
 
+def _with_bytes_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to each cut the bytes before it in its split; a task reads its splits one by one, each from start to end."""
+    split, before = None, 0
+    for batch in batches:
+        places = []
+        for *own, size in zip(*(batch.column(name).to_pylist() for name in ("file", "block_start", "size"))):
+            if own != split:
+                split, before = own, 0
+            places.append(before)
+            before += size
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], [*batch.schema.names, "before"])
+
+
 def _inside_records(places: DataFrame) -> DataFrame:
     """Cuts that belong to records with version lines inside: `file`, `offset` and the `owner` record's offset."""
     breaks = cut_lineage(places.where("step <> size").select("file", "offset", (F.col("offset") + F.col("step")).alias("end")), "archive-breaks")

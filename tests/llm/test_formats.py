@@ -61,6 +61,22 @@ def test_archives_round_trip(spark):
         assert row["html"] == (None if again else page or "")
 
 
+def test_archives_split_anew_while_read(spark):
+    """Splits differ between scans of one file when executors come or go."""
+    pages = spark.range(200).selectExpr("id AS page_id", "'u' AS url", "repeat(string(id), 50) AS html")
+    path = fresh_folder(spark, "test-archives")
+    warc.write_archives(pages.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "20000b")
+        read = warc.stored_pages(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "7000b")
+        got = {r["page_id"]: r["html"] for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {i: str(i) * 50 for i in range(200)}
+
+
 def test_main_text():
     story = "The story of the house is one that has been told by many in the town and it is a long one. " * 3
     page = f"""<!doctype html><html><head><title>T</title></head><body><header>Site</header><nav><a href=/a>Home</a></nav>
