@@ -25,9 +25,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares at least 0.8 of its 5-word shingles; blank documents all stay."""
-    groups = jaccard.similar_groups(docs, width=5, similarity=0.8)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document, of the smallest id, per group that shares at least 0.8 of its 5-word shingles; blank documents all stay.
+
+    Ids may be missing or repeated, so rows are told apart by a stored key of
+    their own; a row without an id stays only where its group has no id.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = cut_lineage(docs.withColumn("_key", key), "keyed-documents")
+    groups = jaccard.similar_groups(keyed, width=5, similarity=0.8, doc_id="_key")
+    kept = groups.where("_key = component_id").select("_key.row")
+    return keyed.join(kept, keyed["_key.row"] == kept["row"], "left_semi").select(*docs.columns)
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
