@@ -28,7 +28,9 @@ NAMES = "password|passwd|secret|token|api_?key"
 _ASSIGN = re.compile(rf"({NAMES})[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+# In JSON and environment files, line breaks are written as \n or \r, and / and = may be escaped too.
+_ESCAPE = r"\\+(?:[nr/]|u003d)"
+_ARMOUR = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|{_ESCAPE})+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 _LONG = 32
@@ -46,6 +48,10 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _unescaped(body: str) -> str:
+    return re.sub(_ESCAPE, lambda m: "/" if m[0].endswith("/") else "", body)
+
+
 def _elements(der: bytes) -> list[tuple[int, bytes]] | None:
     """(tag, content) of the elements that fill `der` exactly, or None if their lengths do not add up."""
     found, at = [], 0
@@ -104,7 +110,7 @@ def secret_spans(text: str, assigned: bool = True, encoded: bool = True) -> list
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     if encoded:
         found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        armoured = [(m.start(), 3, m.end()) for m in _ARMOUR.finditer(text) if is_private_key(_decoded(m[1]))] if "PRIVATE KEY-----" in text else []
+        armoured = [(m.start(), 3, m.end()) for m in _ARMOUR.finditer(text) if is_private_key(_decoded(_unescaped(m[1])))] if "PRIVATE KEY-----" in text else []
         found += armoured
         for m in _ENCODED.finditer(text):
             if is_private_key(_decoded(m[0])) and not any(s <= m.start() < e for s, _, e in armoured):
