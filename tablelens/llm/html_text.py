@@ -51,11 +51,12 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _REGIONS = frozenset("article main section div nav header footer aside form head ul ol dl table figure dialog menu fieldset".split())
 _NEVER = frozenset("nav footer aside form head dialog menu fieldset".split())
-# Names that authors give to regions beside the article.
+# Names that authors give to regions beside the article, alone or joined with each other and with the words below.
 _ASIDE_NAMES = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus dialog footer login masthead menu
     modal nav navbar navigation newsletter notice notification pagination popup popular promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+_JOINED = frozenset("area bar block box button buttons container form icons item items links list main posts section site wrap wrapper".split())
 
 
 @dataclass
@@ -120,13 +121,21 @@ def blocks(page: str) -> list[Block]:
 
 
 def _beside_article(tag: str, attributes: str, article: int) -> bool:
-    """Whether a region is a menu, advert, form, comment section or the like."""
+    """Whether a region is a menu, advert, form, comment section or the like; an article is none, whatever its names."""
     if tag in _NEVER or (tag == "header" and not article):
         return True
     if not attributes.strip():
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return any(part.lower() in _ASIDE_NAMES for part in _PARTS.findall(names)) or bool(_HIDDEN.search(attributes))
+    if tag in ("article", "main"):
+        return bool(_HIDDEN.search(_NAMES.sub("", attributes)))
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).split()
+    return any(map(_names_aside, names)) or bool(_HIDDEN.search(attributes))
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a whole name, such as `sidebar` or `social-share`, is one of a region beside the article; `no-comments` is not."""
+    parts = {part.lower() for part in _PARTS.findall(name)}
+    return bool(parts & _ASIDE_NAMES) and parts <= _ASIDE_NAMES | _JOINED
 
 
 def _first_label(block: Block) -> bool | None:

@@ -88,6 +88,15 @@ def test_main_text():
     assert html_text.main_text("") == html_text.main_text("<p") == html_text.main_text("<nav>x") == ""
 
 
+STORY = "The story of the house is one that has been told by many in the town and it is a long one. " * 3
+
+
+@pytest.mark.parametrize("region", ['article class="post category-social"', 'main class="has-sidebar"', 'article class="hidden md:block"', 'div class="content no-comments"', "div id=content-sidebar-wrap"])
+def test_main_text_of_regions_with_compound_names(region):
+    aside = "".join(f"<div class='{name}'><p>{STORY}</div>" for name in ("sidebar", "x social-share", "commentList", "related-posts"))
+    assert html_text.main_text(f"<{region}><p>{STORY}</p>{aside}</{region.split()[0]}>") == STORY.strip()
+
+
 def test_main_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>a<br>b", None)], "page_id long, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, None, ""), (2, "<article>a<br>b", "a b")]
