@@ -97,6 +97,11 @@ def test_main_text_of_regions_with_compound_names(region):
     assert html_text.main_text(f"<{region}><p>{STORY}</p>{aside}</{region.split()[0]}>") == STORY.strip()
 
 
+@pytest.mark.parametrize("element", ["<svg-icon name=x></svg-icon>", "<button-group>", "<template-x/>", "<nav-item>", '<svg viewBox="0 > 1" />', "<svg/>", "<svg><path/></svg>", "<svg class=a><title>Icon</title></svg>"])
+def test_main_text_goes_on_after_custom_and_empty_elements(element):
+    assert html_text.main_text(f"<article><p>{STORY}</p>{element}<p>{STORY}</p></article>") == f"{STORY}{STORY}".strip()
+
+
 def test_main_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>a<br>b", None)], "page_id long, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, None, ""), (2, "<article>a<br>b", "a b")]
