@@ -1,11 +1,12 @@
 """Extract the main text of web pages.
 
-A page is cut into blocks at its block-level tags. The first pass labels
-each block by itself: long blocks rich in stop words are text, blocks made
-of links are not, and short or unusual ones stay open. The second pass gives
-open blocks the label of the nearest decided ones. What page authors state
+A page is cut into blocks at its block-level tags. What page authors state
 about regions is used first: menus, footers, adverts and the like never
-count, and if a page marks its article, only blocks inside it do.
+count, and if a page marks its article, the text is all blocks inside it.
+On other pages, a first pass labels each block by itself: long blocks rich
+in stop words are text, blocks made of links are not, and short or unusual
+ones stay open. The second pass gives open blocks the label of the nearest
+decided ones.
 """
 
 from __future__ import annotations
@@ -149,7 +150,7 @@ def _first_label(block: Block) -> bool | None:
     share = sum(word in STOP_WORDS for word in found) / max(1, len(found))
     if share >= MANY_STOP_WORDS or (len(block.text) >= LONG_BLOCK and share >= MANY_STOP_WORDS / 2):
         return True
-    return None if block.article or share >= MANY_STOP_WORDS / 2 else False
+    return None if share >= MANY_STOP_WORDS / 2 else False
 
 
 def _nearest(labels: list[bool | None], places: range) -> tuple[int, bool] | None:
@@ -160,7 +161,7 @@ def main_text(page: str) -> str:
     """The article of a page: its blocks joined by one space."""
     parts = blocks(page)
     if any(block.article for block in parts):
-        parts = [block for block in parts if block.article]
+        return " ".join(block.text for block in parts if block.article)
     labels = [_first_label(block) for block in parts]
     kept = []
     before: list[tuple[int, bool] | None] = []
@@ -176,8 +177,7 @@ def main_text(page: str) -> str:
         label = labels[i]
         if label is None:
             near = [(abs(i - place), not value) for place, value in filter(None, (before[i], after[i]))]
-            label = not min(near)[1] if near else bool(block.article)
-            label = label or bool(block.article and any(not unlike for _, unlike in near))
+            label = bool(near) and not min(near)[1]
         if label:
             kept.append(block.text)
     return " ".join(kept)

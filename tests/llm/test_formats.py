@@ -102,6 +102,11 @@ def test_main_text_goes_on_after_custom_and_empty_elements(element):
     assert html_text.main_text(f"<article><p>{STORY}</p>{element}<p>{STORY}</p></article>") == f"{STORY}{STORY}".strip()
 
 
+def test_main_text_keeps_links_of_an_article():
+    linked = f"<h1><a href=/x>The title</a></h1><p>By us.<p><a href=/y>{STORY}</a><p>{STORY}<ul><li><a href=/1>Source one</a><li>and<li><a href=/2>Source two</a></ul>"
+    assert html_text.main_text(f"<article>{linked}</article>") == f"The title By us. {STORY}{STORY}Source one and Source two"
+
+
 def test_main_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>a<br>b", None)], "page_id long, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, None, ""), (2, "<article>a<br>b", "a b")]
