@@ -6,7 +6,8 @@ count, and if a page marks its article, the text is all blocks inside it.
 On other pages, a first pass labels each block by itself: long blocks rich
 in stop words are text, blocks made of links are not, and short or unusual
 ones stay open. The second pass gives open blocks the label of the nearest
-decided ones.
+decided ones. Pages with few known stop words, as in other languages, are
+judged by the length of blocks and their links alone.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tablelens.llm.columns import with_column
 
 LONG_BLOCK, SHORT_BLOCK = 200, 70
 MANY_STOP_WORDS = 0.3
-MANY_LINKS = 0.5
+FEW_LINKS, MANY_LINKS = 0.2, 0.5
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -48,6 +49,8 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none", re.IGNORECASE)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"[^\W\d_]+")
+# Chinese, Japanese and Korean characters; each says about as much as three letters.
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -140,17 +143,28 @@ def _names_aside(name: str) -> bool:
     return bool(parts & _ASIDE_NAMES) and parts <= _ASIDE_NAMES | _JOINED
 
 
-def _first_label(block: Block) -> bool | None:
-    """True for text, False for links, None where the block alone does not tell."""
+def _stop_words(text: str) -> float:
+    """Share of the words that are known stop words."""
+    found = _WORD.findall(text.lower())
+    return sum(word in STOP_WORDS for word in found) / max(1, len(found))
+
+
+def _first_label(block: Block, known: bool) -> bool | None:
+    """True for text, False for links, None where the block alone does not tell.
+
+    Stop words count for text only if the page's language is `known`. Their
+    absence alone never speaks against a block, which may be code or a table.
+    """
     if block.links > MANY_LINKS:
         return False
-    if len(block.text) < SHORT_BLOCK:
+    if len(block.text) + 2 * len(_DENSE.findall(block.text)) < SHORT_BLOCK:
         return None
-    found = _WORD.findall(block.text.lower())
-    share = sum(word in STOP_WORDS for word in found) / max(1, len(found))
+    if not known:
+        return True if block.links <= FEW_LINKS else None
+    share = _stop_words(block.text)
     if share >= MANY_STOP_WORDS or (len(block.text) >= LONG_BLOCK and share >= MANY_STOP_WORDS / 2):
         return True
-    return None if share >= MANY_STOP_WORDS / 2 else False
+    return None if block.links <= FEW_LINKS or share >= MANY_STOP_WORDS / 2 else False
 
 
 def _nearest(labels: list[bool | None], places: range) -> tuple[int, bool] | None:
@@ -162,7 +176,8 @@ def main_text(page: str) -> str:
     parts = blocks(page)
     if any(block.article for block in parts):
         return " ".join(block.text for block in parts if block.article)
-    labels = [_first_label(block) for block in parts]
+    known = _stop_words(" ".join(block.text for block in parts if block.links <= FEW_LINKS)) >= MANY_STOP_WORDS / 2
+    labels = [_first_label(block, known) for block in parts]
     kept = []
     before: list[tuple[int, bool] | None] = []
     last = None

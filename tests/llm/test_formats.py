@@ -107,6 +107,21 @@ def test_main_text_keeps_links_of_an_article():
     assert html_text.main_text(f"<article>{linked}</article>") == f"The title By us. {STORY}{STORY}Source one and Source two"
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Stary dom przy rynku pamięta jeszcze czasy, gdy każdego ranka przyjeżdżali tutaj kupcy z dalekich miast.",
+        "Старый дом у площади помнит времена, когда каждое утро сюда приезжали купцы из далёких городов.",
+        "广场旁边的老房子还记得从前的日子，那时每天清晨都有商人从遥远的城市来到这里。",
+        "for row in table: total[row.key] = total.get(row.key, 0) + row.value; print(total[row.key], row.key)",
+    ],
+)
+def test_main_text_without_known_stop_words(text):
+    links = "<ul><li><a href=x>Link one</a><li><a href=y>Link two</a></ul>"
+    assert html_text.main_text(f"{links}<div><p>{text}<p>{text}</div>{links}") == f"{text} {text}"
+    assert html_text.main_text(f"{links}<p>{STORY}<pre>{text}</pre><p>{STORY}{links}") == f"{STORY}{text} {STORY.strip()}"
+
+
 def test_main_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None, "old"), (2, "<article>a<br>b", None)], "page_id long, html string, text string")
     assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, None, ""), (2, "<article>a<br>b", "a b")]
