@@ -11,16 +11,16 @@ cannot be part of a match, so they only separate the indexed runs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.llm import words as W
+from tablelens.workspace import cut_lineage
 
 PHRASE_BYTES = 4_000_000
 _GAP = 1
@@ -209,22 +209,53 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, doc
     item matches nothing; items with equal ids count as one. Repeated
     documents each get a row. Other columns of either table are ignored.
 
-    Phrases are sent to every task, at most PHRASE_BYTES of item text in one
-    pass over the documents; a larger benchmark takes more passes.
+    Distinct item texts are sent to every task, at most PHRASE_BYTES in one
+    pass over the documents, or one longer text; a larger benchmark takes
+    more passes. Item ids stay on Spark and are joined to the texts found.
     """
-    items = benchmark.select(F.col(item_id).alias("item"), F.col("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, math.ceil(size / PHRASE_BYTES))
-    id_type, item_type = documents.select(doc_id).schema[0].dataType.simpleString(), items.schema["item"].dataType.simpleString()
-    ranges, item_list = "array<struct<start:long,end:long>>", f"array<{item_type}>"
+    hits = _hits(documents.select(F.col(doc_id).alias("doc"), "text"), benchmark.select("text"), window)
+    hits = cut_lineage(hits.withColumn("row", F.monotonically_increasing_id()), "leaks")
+    # In a struct, since sets leave out null ids.
+    items = benchmark.select(F.xxhash64("text").alias("key"), F.struct(F.col(item_id).alias("id")).alias("item")).distinct()
+    found = hits.select("row", F.explode("items").alias("key")).join(cut_lineage(items, "benchmark-items"), "key")
+    named = hits.join(found.groupBy("row").agg(F.collect_set("item").alias("found")), "row", "left")
+    none = F.array().cast(f"array<{benchmark.select(item_id).schema[0].dataType.simpleString()}>")
+    return named.select(F.col("doc").alias(doc_id), "n_words", "n_hit", "spans", F.coalesce("found.id", none).alias("items"))
+
+
+def _hits(documents: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """`doc`, `n_words`, `n_hit` and `spans` of each document, and as `items` the hashes of the benchmark texts found."""
+    texts = cut_lineage(texts.where("text IS NOT NULL").distinct().select(F.xxhash64("text").alias("item"), "text"), "benchmark-texts")
+    id_type = documents.schema["doc"].dataType.simpleString()
+    ranges, item_list = "array<struct<start:long,end:long>>", "array<long>"
     schema = f"doc {id_type}, text string, ranges {ranges}, items {item_list}, n_words long, n_hit long, spans {ranges}, found {item_list}"
-    result = documents.select(F.col(doc_id).alias("doc"), "text", F.array().cast(ranges).alias("ranges"), F.array().cast(item_list).alias("items"))
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow()
+    result = documents.select("doc", "text", F.array().cast(ranges).alias("ranges"), F.array().cast(item_list).alias("items"))
+    passes = _passes(texts)
+    for number, chosen in enumerate(passes, 1):
+        own = texts.where(chosen).toArrow()
         phrases = documents.sparkSession.sparkContext.broadcast(Phrases(own, window))
-        scan = _scanner(phrases, own.schema.field("item").type, carry_text=part + 1 < parts)
+        scan = _scanner(phrases, own.schema.field("item").type, carry_text=number < len(passes))
         result = result.select("doc", "text", "ranges", "items").mapInArrow(scan, schema).withColumn("items", F.array_union("items", "found"))
-    return result.select(F.col("doc").alias(doc_id), "n_words", "n_hit", "spans", "items")
+    return result.select("doc", "n_words", "n_hit", "spans", "items")
+
+
+def _passes(texts: DataFrame) -> list[Column]:
+    """Conditions that deal the texts into passes of at most PHRASE_BYTES each; a longer text gets a pass of its own."""
+    buckets = 1
+    while True:
+        bucket = F.pmod("item", F.lit(buckets))
+        sizes = texts.groupBy(bucket.alias("bucket")).agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).orderBy("bucket").collect()
+        if all(size <= PHRASE_BYTES or count == 1 for _, size, count in sizes):
+            break
+        buckets *= 8
+    starts, held = [], PHRASE_BYTES + 1
+    for place, size, _ in sizes:
+        if held + size > PHRASE_BYTES:
+            starts.append(place)
+            held = 0
+        held += size
+    starts = starts or [0]
+    return [(bucket >= start) & (bucket < end) for start, end in zip(starts, [*starts[1:], buckets])]
 
 
 def _scanner(phrases: Broadcast, item_type: pa.DataType, carry_text: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -241,14 +272,14 @@ def _scanner(phrases: Broadcast, item_type: pa.DataType, carry_text: bool) -> Ca
     return scan
 
 
-def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, doc_id: str = "doc_id", item_id: str = "item_id") -> DataFrame:
+def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, doc_id: str = "doc_id") -> DataFrame:
     """`documents` with every benchmark passage that `find_leaks` reports cut out of its text.
 
     Each removed range leaves one space. Documents without a passage, null
     texts and all other columns stay as they are, and so does every row.
     """
-    leaks = find_leaks(documents.select(F.xxhash64(doc_id, "text").alias("_document"), "text"), benchmark, window, "_document", item_id)
-    cut = leaks.where("n_hit > 0").select("_document", "spans").dropDuplicates(["_document"])
+    leaks = _hits(documents.select(F.xxhash64(doc_id, "text").alias("doc"), "text"), benchmark.select("text"), window)
+    cut = leaks.where("n_hit > 0").select(F.col("doc").alias("_document"), "spans").dropDuplicates(["_document"])
     kept_from = F.transform(F.col("spans"), lambda s: s["end"])
     starts = F.concat(F.array(F.lit(0).cast("long")), kept_from)
     ends = F.concat(F.transform(F.col("spans"), lambda s: s["start"]), F.array(F.length("text").cast("long")))
