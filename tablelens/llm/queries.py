@@ -12,11 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelens.llm import html_text, jaccard, leaks, pieces, quality, repeats, secrets, topk, warc
+from tablelens.llm import align, html_text, jaccard, leaks, merkle, pieces, quality, repeats, secrets, topk, urls, warc
 from tablelens.sources.tables import read_table
 from tablelens.workspace import fresh_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
+
+# Which sites may be used: (action, host, start of the path).
+SITE_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +90,32 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), window=10)
     items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by SITE_RULES and by what they say about the page's aliases."""
+    pages = read_table(spark, folder, "pages")
+    rules = F.explode(F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in zip(("action", "host", "path"), rule)]) for rule in SITE_RULES]))
+    links = urls.declared_links(pages).unionByName(urls.usual_redirects(pages))
+    return urls.judge_pages(pages, spark.range(1).select(rules.alias("rule")).select("rule.*"), links).drop("url")
+
+
+# What a document's digest covers, in this order.
+MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def audited_documents(documents: DataFrame) -> DataFrame:
+    """Check every document against a manifest of all: `current` holds its fields as they are now."""
+    proven = merkle.audit(documents, MANIFEST_FIELDS, tree="lang", key="doc_id")
+    proof = F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256")
+    verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
+    return proven.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", proof, "folded_root", verified)
+
+
+def token_alignment(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual its links are in all documents."""
+    byte_level, pieces_model = (os.path.join(model_folder or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_LEVEL_MODEL, PIECE_MODEL))
+    aligned = align.align(read_table(spark, folder, "documents"), byte_level, pieces_model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    scored = align.with_scores(aligned.select("doc_id", "row", "n_a", "n_b", "n_groups", digest, "a", "b", "times"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
