@@ -37,10 +37,12 @@ def fold_messages(events: DataFrame) -> DataFrame:
     last three mean the latest message, or the one whose position `target`
     gives.
 
+    Events of any other kind, such as a reaction, change no text and are ignored.
     Events are taken by `seq`, nulls last, ties by role and text; repeated
     events count each time. Null text is empty, a null role too. Events that
     come before any message, or name one that does not exist, are dropped.
     """
+    events = events.where(F.col("kind").isNull() | F.col("kind").isin("message", "delta", "edit", "regenerate"))
     opens = F.coalesce("kind", F.lit("message")) == "message"
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("seq"), "role", "text")
     latest = F.sum(opens.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def map_columns(table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """`table.mapInArrow` for `work` that keeps the columns, which it sees as `c0`, `c1` and so on; their own names may hold dots."""
+    plain = table.toDF(*[f"c{i}" for i in range(len(table.columns))])
+    return plain.mapInArrow(work, plain.schema).toDF(*table.columns)
+
+
 def with_column(table: DataFrame, name: str, source: str, kind: str, make: Callable[[pa.Array], Iterator[pa.Array]]) -> DataFrame:
     """`table` with column `name` of type `kind` made from column `source`.
 
@@ -27,4 +33,4 @@ def with_column(table: DataFrame, name: str, source: str, kind: str, make: Calla
                 start += len(column)
                 yield pa.RecordBatch.from_arrays([*part.columns[:at], column, *part.columns[at + 1 :]], batch.schema.names)
 
-    return given.mapInArrow(fill, given.schema)
+    return map_columns(given, fill)

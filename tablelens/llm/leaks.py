@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelens.functions.names import quote
 from tablelens.llm import words as W
 from tablelens.workspace import cut_lineage
 
@@ -279,11 +280,12 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10, d
     texts and all other columns stay as they are, and so does every row.
     """
     leaks = _hits(documents.select(F.xxhash64(doc_id, "text").alias("doc"), "text"), benchmark.select("text"), window)
-    cut = leaks.where("n_hit > 0").select(F.col("doc").alias("_document"), "spans").dropDuplicates(["_document"])
+    cut = leaks.where("n_hit > 0").select("doc", "spans").dropDuplicates(["doc"])
     kept_from = F.transform(F.col("spans"), lambda s: s["end"])
     starts = F.concat(F.array(F.lit(0).cast("long")), kept_from)
-    ends = F.concat(F.transform(F.col("spans"), lambda s: s["start"]), F.array(F.length("text").cast("long")))
-    pieces = F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda s: F.col("text").substr((s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
-    joined = documents.withColumn("_document", F.xxhash64(doc_id, "text")).join(cut, "_document", "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(pieces, " "))
-    return joined.withColumn("text", text).select(*[F.col(f"`{c}`") for c in documents.columns])
+    ends = F.concat(F.transform(F.col("spans"), lambda s: s["start"]), F.array(F.length("row.text").cast("long")))
+    pieces = F.transform(F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda s: F.col("row.text").substr((s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
+    row = F.struct(*[F.col(quote(c)) for c in documents.columns])
+    joined = documents.select(row.alias("row"), F.xxhash64(doc_id, "text").alias("doc")).join(cut, "doc", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(F.array_join(pieces, " "))
+    return joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])

@@ -17,9 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tablelens.functions.names import quote
 from tablelens.llm import words as W
-from tablelens.llm.columns import with_column
+from tablelens.llm.columns import map_columns, with_column
 
 _SPACE = "▁"
 _NORMAL, _BYTE = 1, 6
@@ -107,9 +109,9 @@ class PieceModel:
 
 
 class Known:
-    """Ids of segments met before, by fingerprint; starts anew when it holds LIMIT segments."""
+    """Ids of segments that a task met before, by fingerprint; starts anew when it holds LIMIT bytes."""
 
-    LIMIT = 1_000_000
+    LIMIT = 16_000_000
 
     def __init__(self):
         self.prints, self.starts, self.counts, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
@@ -118,7 +120,7 @@ class Known:
         return np.searchsorted(self.prints, prints)
 
     def has(self, prints: np.ndarray) -> np.ndarray:
-        if len(self.prints) + len(prints) > self.LIMIT:
+        if sum(held.nbytes for held in (self.prints, self.starts, self.counts, self.ids)) > self.LIMIT:
             self.__init__()
         if not len(self.prints):
             return np.zeros(len(prints), bool)
@@ -270,13 +272,36 @@ def encode(documents: DataFrame, model_path: str, ids: str = "piece_ids", text:
     return with_column(documents, ids, text, "array<int>", encoded)
 
 
+def _decoded(model: PieceModel, lists: pa.Array) -> Iterator[pa.Array]:
+    for start in range(0, len(lists), 500):
+        part = lists.slice(start, 500)
+        yield decode_column(model, np.asarray(part.flatten()), np.asarray(part.value_lengths().fill_null(0)).astype(np.int64))
+
+
 def decode(documents: DataFrame, model_path: str, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
     """`documents` with a column `text` decoded from its piece ids; a null list gives an empty text."""
     model = _model(documents, model_path)
 
-    def decoded(column: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(column), 500):
-            part = column.slice(start, 500)
-            yield decode_column(model.value, np.asarray(part.flatten()), np.asarray(part.value_lengths().fill_null(0)).astype(np.int64))
+    return with_column(documents, text, ids, "string", lambda column: _decoded(model.value, column))
+
 
-    return with_column(documents, text, ids, "string", decoded)
+def round_trip(documents: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """`documents` with `piece_ids` as by `encode` and `decoded` as by `decode`, made in one pass.
+
+    Existing columns of these names are replaced; all others stay, as does
+    every row. Each task frees what it remembered about its texts at its end.
+    """
+    model = _model(documents, model_path)
+    kept = [name for name in documents.columns if name not in ("piece_ids", "decoded")]
+    given = documents.select(*[F.col(quote(name)) for name in kept], F.coalesce(F.col(quote(text)), F.lit("")).alias("decoded"))
+    given = given.select("*", F.lit(None).cast("array<int>").alias("piece_ids"))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.chunks(batch, f"c{len(kept)}"):
+                ids = W.lists(*encode_column(model.value, part.column(len(kept))), pa.int32())
+                decoded = pa.concat_arrays(list(_decoded(model.value, ids)))
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], decoded, ids], part.schema.names)
+        model.value.known = Known()
+
+    return map_columns(given, both)

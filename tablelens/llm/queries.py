@@ -52,7 +52,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def piece_digests(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Encode every document into pieces, decode them, and report count and digests."""
     model = os.path.join(model_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
-    read = pieces.decode(pieces.encode(read_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    read = pieces.round_trip(read_table(spark, folder, "documents").select("doc_id", "text"), model)
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
     return read.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -26,11 +26,14 @@ from tablelens.llm.columns import with_column
 KINDS = ("assign", "access", "hex", "key", "token")
 NAMES = "password|passwd|secret|token|api_?key"
 _ASSIGN = re.compile(rf"({NAMES})[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.IGNORECASE | re.ASCII)
+_RANDOM = re.compile(r"[0-9+/]|[a-z][A-Z]")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 # In JSON and environment files, line breaks are written as \n or \r, and / and = may be escaped too.
 _ESCAPE = r"\\+(?:[nr/]|u003d)"
-_ARMOUR = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|{_ESCAPE})+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
+# Older protected keys say so in lines before their body, which is ciphertext in whole blocks.
+_PROTECTED = rf"\s*(?:{_ESCAPE})*Proc-Type: ?4,ENCRYPTED\s*(?:{_ESCAPE})*DEK-Info: ?[A-Z0-9-]+,[0-9A-Fa-f]+"
+_ARMOUR = re.compile(rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----({_PROTECTED})?((?:[A-Za-z0-9+/=\s]|{_ESCAPE})+)-----END [A-Z0-9 ]*PRIVATE KEY-----")
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)")
 _LONG = 32
@@ -71,6 +74,10 @@ def _elements(der: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+# Identifiers, as elements, of the schemes that protect a key by a password (PKCS 5 and 12).
+_PASSWORD_SCHEMES = (bytes.fromhex("06092a864886f70d0105"), bytes.fromhex("060a2a864886f70d010c01"))
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in OpenSSH form or as nested tag, length and value elements."""
     magic = b"openssh-key-v1\0"
@@ -83,13 +90,20 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = _elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:
+        return inner[0][1].startswith(_PASSWORD_SCHEMES)
     if not inner or inner[0][0] != 0x02 or len(inner[0][1]) != 1:
         return False
     tags = [tag for tag, _ in inner]
     rsa = len(tags) >= 9 and set(tags[:9]) == {0x02}
+    dsa = tags == [0x02] * 6
     wrapped = tags[1:3] == [0x30, 0x04] and bool(_elements(inner[1][1]))
     curve = tags[1:2] == [0x04] and inner[0][1] == b"\x01"
-    return rsa or wrapped or curve
+    return rsa or dsa or wrapped or curve
+
+
+def _is_armoured_key(data: bytes, protected: bool) -> bool:
+    return len(data) >= 64 and len(data) % 8 == 0 if protected else is_private_key(data)
 
 
 def is_signed_token(header: str) -> bool:
@@ -110,7 +124,7 @@ def secret_spans(text: str, assigned: bool = True, encoded: bool = True) -> list
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     if encoded:
         found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-        armoured = [(m.start(), 3, m.end()) for m in _ARMOUR.finditer(text) if is_private_key(_decoded(_unescaped(m[1])))] if "PRIVATE KEY-----" in text else []
+        armoured = [(m.start(), 3, m.end()) for m in _ARMOUR.finditer(text) if _is_armoured_key(_decoded(_unescaped(m[2])), m[1] is not None)] if "PRIVATE KEY-----" in text else []
         found += armoured
         for m in _ENCODED.finditer(text):
             if is_private_key(_decoded(m[0])) and not any(s <= m.start() < e for s, _, e in armoured):
@@ -163,7 +177,11 @@ def find_secrets(documents: DataFrame, secrets: str = "secrets", text: str = "te
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]", text: str = "text") -> DataFrame:
-    """`documents` with every secret in its texts replaced by `mark`, once for secrets that overlap."""
+    """`documents` with every secret in its texts replaced by `mark`, once for secrets that overlap.
+
+    A value assigned to a secret-sounding name is replaced only if it looks
+    random, not if it is a plain word as in "password: required".
+    """
 
     def redacted(column: pa.Array) -> Iterator[pa.Array]:
         for texts, found in _scanned(column):
@@ -179,7 +197,9 @@ def redact_secrets(documents: DataFrame, mark: str = "[secret]", text: str = "te
 
 def _without(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
     pieces, at = [], 0
-    for start, _, end in spans:
+    for start, kind, end in spans:
+        if kind == 0 and not _RANDOM.search(_ASSIGN.match(text, start)[2]):
+            continue
         if start >= at:
             pieces += [text[at:start], mark]
         at = max(at, end)

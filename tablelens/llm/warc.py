@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tablelens.workspace import cut_lineage, fresh_folder
 
 VERSION_LINE = "WARC/1.1\r\n"
+# What the version lines that the reader knows have in common.
+_MARK = "WARC/1."
 _END = "\r\n\r\n"
 _DIGITS, _LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -51,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, page_id:
     lines = [
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">")),
-        F.date_format(F.current_timestamp(), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.date_format(F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz")), "'WARC-Date: 'yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.concat(F.lit("WARC-Target-URI: "), url),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first"), F.lit(">\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
@@ -68,7 +70,7 @@ def _header(name: str) -> Column:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the uncompressed archives under `path`, whole and in no order.
+    """Records of the uncompressed archives of version 1.0 or 1.1 under `path`, whole and in no order.
 
     Returns `file`, `offset`, `header` (the lines after the version line) and
     `block` (the record's content). A record that states no length, or one
@@ -79,10 +81,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     header = F.substring_index("value", _END, 1)
     length = F.coalesce(F.regexp_extract(header, r"(?im)^Content-Length:[ \t]*(\d{1,18})", 1).try_cast("long"), F.lit(0))
     end = F.octet_length(header) + len(_END) + length + len(_END)
-    size = F.octet_length("value").cast("long") + len(VERSION_LINE)
+    size = F.octet_length("value").cast("long") + len(_MARK)
 
-    lines = spark.read.option("lineSep", VERSION_LINE).text(path)
-    cut = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start"), size.alias("size"), (end + len(VERSION_LINE)).alias("step"))
+    lines = spark.read.option("lineSep", _MARK).text(path)
+    cut = lines.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block_start"), size.alias("size"), (end + len(_MARK)).alias("step"))
     # Stored once: where Spark splits a file can differ between two scans of it.
     stored = fresh_folder(spark, "archive-cuts")
     cut.mapInArrow(_with_bytes_before, "value string, file string, block_start long, size long, step long, before long").write.option("compression", "zstd").parquet(stored)
@@ -91,14 +93,15 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     by_file = Window.partitionBy("file").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     blocks = cut.groupBy("file", "block_start").agg(F.sum("size").alias("bytes"))
     blocks = cut_lineage(blocks.select("file", "block_start", F.coalesce(F.sum("bytes").over(by_file), F.lit(0)).alias("base")), "archive-blocks")
-    cut = cut.join(blocks, ["file", "block_start"]).withColumn("offset", F.col("base") + F.col("before") - len(VERSION_LINE)).where("offset >= 0")
+    cut = cut.join(blocks, ["file", "block_start"]).withColumn("offset", F.col("base") + F.col("before") - len(_MARK)).where("offset >= 0")
     inner = cut_lineage(_inside_records(cut.select("file", "offset", "size", "step")), "archive-breaks")
     whole = cut.join(inner, ["file", "offset"], "left").select("file", "offset", "value", "owner")
     parts = F.array_sort(F.collect_list(F.struct("offset", "value")))
-    joined = whole.where("owner IS NOT NULL").groupBy("file", F.col("owner").alias("offset")).agg(F.array_join(F.transform(parts, lambda p: p["value"]), VERSION_LINE).alias("value"))
+    joined = whole.where("owner IS NOT NULL").groupBy("file", F.col("owner").alias("offset")).agg(F.array_join(F.transform(parts, lambda p: p["value"]), _MARK).alias("value"))
     records = whole.where("owner IS NULL").select("file", "offset", "value").unionByName(joined)
     content = F.expr("substring(value, length(header) + 5, length(value) - length(header) - 8)")
-    return records.withColumn("header", header).select("file", "offset", "header", content.alias("block"))
+    lines = F.regexp_replace("header", r"^[^\r\n]*\r\n", "").alias("header")
+    return records.withColumn("header", header).select("file", "offset", lines, content.alias("block"))
 
 
 def _with_bytes_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2_000_000
-_HASH_BYTES = 4_000_000
+_HASH_BYTES = 500_000
 _STEP = 0x9E3779B97F4A7C15 | 1
 _BASE = np.uint64(0xD1342543DE82EF95)
 

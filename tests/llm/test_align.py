@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_right
 from collections import Counter
 from hashlib import sha256
 
@@ -14,7 +15,7 @@ from tablelens.llm import align, queries
 from tablelens.sources.tables import read_table
 from tests.conftest import data_root
 
-TEXTS = [None, "", " ", "  two", "Hello world, hello!", "naïve 中文 \U0001f600\U0001f600", "<|endoftext|> <s></s> <0x41>", "has ▁ in it", "\t\n\r\n x", "a" * 3000, "Straße 1234567 ...", "the the the", "nul \0 byte", "Hello world, hello!"]
+TEXTS = [None, "", " ", "  two", "Hello world, hello!", "naïve 中文 \U0001f600\U0001f600", "<|endoftext|> <s></s> <0x41>", "has ▁ in it", "\t\n\r\n x", "a" * 3000, "Straße 1234567 ...", "the the the", "nul \0 byte", " " * 3000, "\n" * 300 + "x", "Hello world, hello!"]
 
 
 def tokens(folder):
@@ -50,7 +51,7 @@ def brute_force(rows):
     docs, counts = [], Counter()
     for doc_id, text in rows:
         a, b = map(spans, read(text))
-        links = [(x, y) for x, s, e in a for y, t, f in b if s < f and t < e]
+        links = [(x, y) for x, s, e in a for y, t, f in b[bisect_right(b, s, key=lambda token: token[2]) :][: e - s] if s < f and t < e]
         cuts = sorted({e for *_, e in a} & {e for *_, e in b})
         written = ";".join("|".join(",".join(str(i) for i, _, e in side if low < e <= high) for side in (a, b)) for low, high in zip([0, *cuts], cuts))
         docs.append((doc_id, len(a), len(b), len(cuts), links, sha256(written.encode()).hexdigest() if cuts else ""))

@@ -20,7 +20,7 @@ def test_events_fold_into_messages(spark):
     """A made-up log with streamed text, an edit, a regenerated answer and stray events."""
     log = [
         (1, 0, "delta", None, "lost", None), (1, 1, "message", "user", "hi", None), (1, 2, "message", "assistant", "he", None), (1, 3, "delta", None, "llo", None),
-        (1, 4, "regenerate", None, "good", None), (1, 5, "delta", None, " day", None), (1, 6, "edit", None, "hi there", 0), (1, 7, "edit", None, "none", 9), (2, 0, None, None, None, None),
+        (1, 4, "regenerate", None, "good", None), (1, 5, "delta", None, " day", None), (1, 6, "edit", None, "hi there", 0), (1, 7, "edit", None, "none", 9), (2, 0, None, None, None, None), (1, 8, "reaction", None, "thumbs up", 0),
     ]
     events = spark.createDataFrame(log, "conv_id long, seq long, kind string, role string, text string, target long")
     assert sorted(map(tuple, chat.fold_messages(events).collect())) == [(1, 0, "user", "hi there"), (1, 1, "assistant", "good day"), (2, 0, "", "")]
@@ -153,3 +153,5 @@ def test_pieces_equal_the_library(spark, small_dir):
     for row in read:
         want = library.encode(row["text"] or "")
         assert row["piece_ids"] == want and row["decoded"] == library.decode(want)
+    once = pieces.round_trip(docs.withColumnRenamed("text", "a.b"), path, text="a.b").select("doc_id", "piece_ids", "decoded").collect()
+    assert sorted(map(tuple, once)) == sorted((r["doc_id"], r["piece_ids"], r["decoded"]) for r in read)
