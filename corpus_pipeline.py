@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.functions.names import quote
 from tablelens.llm import jaccard, leaks, pieces, queries, secrets
 from tablelens.sources.tables import read_table
 from tablelens.workspace import cut_lineage
@@ -31,13 +32,16 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     their own; a row without an id stays only where its group has no id.
     """
     key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    keyed = cut_lineage(docs.withColumn("_key", key), "keyed-documents")
-    groups = jaccard.similar_groups(keyed, width=5, similarity=0.8, doc_id="_key")
-    kept = groups.where("_key = component_id").select("_key.row")
-    return keyed.join(kept, keyed["_key.row"] == kept["row"], "left_semi").select(*docs.columns)
+    document = F.struct(*[F.col(quote(name)) for name in docs.columns])
+    keyed = cut_lineage(docs.select(document.alias("document"), key.alias("key")), "keyed-documents")
+    groups = jaccard.similar_groups(keyed.select("key", "document.text"), width=5, similarity=0.8, doc_id="key")
+    kept = groups.where("key = component_id").select("key.row")
+    return keyed.join(kept, keyed["key.row"] == kept["row"], "left_semi").select("document.*")
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -54,7 +58,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and decode them again to tell whether a text survives unchanged."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL)
-    read = pieces.decode(pieces.encode(docs, model), model)
+    read = pieces.round_trip(docs, model)
     exact = F.coalesce("text", F.lit("")) == F.col("decoded")
     return read.select("doc_id", "lang", "source", "piece_ids", F.size("piece_ids").alias("n_pieces"), exact.alias("exact"))
 
