@@ -30,6 +30,8 @@ from tablelens.workspace import cut_lineage
 
 PARITY_BITS = 512
 _PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
+# Parities of the sets in likely pairs: enough for those of long texts too, and far smaller than their shingles.
+WIDE_BITS = 16_384
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -221,13 +223,40 @@ def _may_link(similarity: float) -> Column:
     return differing <= (F.col("a.n") + F.col("b.n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
-    """The pairs whose shingle sets reach the similarity; only texts that occur in a pair are read into shingles."""
-    pairs = cut_lineage(pairs, "likely-pairs")
+def _wide_parities(width: int) -> Callable:
+    def make(part: pa.RecordBatch) -> pa.RecordBatch:
+        prints, first = shingle_sets(part.column(0), width)
+        sizes = np.diff(first)
+        bit = (prints % np.uint64(WIDE_BITS)).astype(np.int64)
+        odd = np.zeros((len(sizes), WIDE_BITS // 64), np.uint64)
+        np.bitwise_xor.at(odd, (np.repeat(np.arange(len(sizes)), sizes), bit // 64), np.uint64(1) << (bit % 64).astype(np.uint64))
+        wide = W.lists(odd.view(np.int64).ravel(), np.full(len(sizes), WIDE_BITS // 64), pa.int64())
+        return pa.RecordBatch.from_arrays([pa.array(set_ids(prints, first)), pa.array(sizes), wide], ["set", "n", "wide"])
+
+    return _mapper(make)
+
+
+def _texts_of(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for every set that occurs in a pair."""
     used = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     rows = cut_lineage(nodes.join(used, "set", "left_semi").select("row"), "compared-rows")
-    texts = docs.join(rows, "row", "left_semi").select("text")
-    members = texts.mapInArrow(_members(width), "set long, shingles array<long>").dropDuplicates(["set"])
+    return docs.join(rows, "row", "left_semi").select("text")
+
+
+def _near(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The pairs whose wide parities differ in no more bits than the sets of a linked pair can."""
+    parities = _texts_of(pairs, docs, nodes).mapInArrow(_wide_parities(width), "set long, n long, wide array<long>").dropDuplicates(["set"])
+    parities = cut_lineage(parities, "wide-parities")
+    own, other = (parities.select(F.col("set").alias(end), F.col("n").alias(f"{end}_n"), F.col("wide").alias(f"{end}_wide")) for end in ("a", "b"))
+    differing = F.aggregate(F.zip_with("a_wide", "b_wide", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+    fits = differing <= (F.col("a_n") + F.col("b_n")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return pairs.join(own, "a").join(other, "b").where(fits).select("a", "b")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, width: int, similarity: float) -> DataFrame:
+    """The pairs whose shingle sets reach the similarity; only texts that occur in a pair are read into shingles."""
+    pairs = cut_lineage(_near(cut_lineage(pairs, "likely-pairs"), docs, nodes, width, similarity), "near-pairs")
+    members = _texts_of(pairs, docs, nodes).mapInArrow(_members(width), "set long, shingles array<long>").dropDuplicates(["set"])
     own, other = members.select(F.col("set").alias("a"), F.col("shingles").alias("x")), members.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     met = pairs.join(own, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("all"))
