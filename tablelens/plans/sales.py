@@ -16,7 +16,7 @@ from tablelens.functions.dates import parse_text_date, trim_all
 from tablelens.functions.missing import not_missing, present_double
 from tablelens.operators import charts, derive, outliers, quality, rows
 from tablelens.operators.quantiles import approx_quantiles, exact_quantiles
-from tablelens.sources.sinks import read_csv_back, write_csv, write_table
+from tablelens.sources.sinks import export_csv, load_export, write_table
 from tablelens.sources.tables import read_table
 from tablelens.workspace import fresh_folder
 
@@ -159,12 +159,12 @@ SAVED_DERIVATIONS = [
 ]
 
 
-def derive_and_save_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Add net and ratio, rescale amount, write the result as CSV and read it back."""
+def derive_and_save_csv(spark: SparkSession, folder: str, output: str | None = None, replace: bool = False) -> DataFrame:
+    """Add net and ratio, rescale amount, write the result as CSV and read it back; an earlier one is replaced only if told to."""
     derived = derive.derive(sales(spark, folder), SAVED_DERIVATIONS)
     target = output or fresh_folder(spark, "derived-sales-csv")
-    write_csv(derived, target)
-    return read_csv_back(spark, target, derived.schema)
+    export_csv(derived, target, replace)
+    return load_export(spark, target, missing_tokens=False)
 
 
 DERIVE_AND_SAVE_CSV_SQL = """

@@ -14,7 +14,9 @@ from tablelens.functions.dates import parse_text_date, trim_all
 from tablelens.functions.missing import present_double
 from tablelens.operators import aggregate as agg
 from tablelens.operators import charts, outliers, quality
+from tablelens.sources import sinks
 from tablelens.sources.tables import read_table, read_table_head, stored_order
+from tablelens.workspace import fresh_folder
 
 STAFF = "employees"
 
@@ -354,3 +356,11 @@ FROM employees
 def chart_by_kind(spark: SparkSession, folder: str, plot_type: str = "Box Plot") -> DataFrame:
     """Chart data for any accepted chart spelling; by default a box plot of salary per department."""
     return charts.chart_data(staff(spark, folder), plot_type, y_col="salary", group_by="department")
+
+
+def reload_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the staff table, replace the export by the rows with a salary, and load it again."""
+    table, path = staff(spark, folder), fresh_folder(spark, "staff-export")
+    sinks.export_csv(table, path)
+    sinks.export_csv(table.where(F.col("salary").isNotNull() & ~F.isnan("salary")), path, replace=True)
+    return sinks.load_export(spark, path)

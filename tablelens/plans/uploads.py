@@ -182,3 +182,16 @@ SELECT b.file_id, CAST(b.row_index AS INTEGER) AS row_index, CAST(b.col_index AS
 FROM s b LEFT JOIN h ON b.file_id = h.file_id AND b.col_index = h.col_index
 WHERE b.row_index > 0
 """
+
+
+WORKBOOKS = "workbook_files"
+
+
+def xlsx_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell with a value of every raw workbook: position, type, date style and value."""
+    return workbooks.workbook_cells(read_table(spark, folder, WORKBOOKS))[0]
+
+
+def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw workbooks that cannot be decoded, with their path and the reason."""
+    return workbooks.workbook_cells(read_table(spark, folder, WORKBOOKS))[1]

@@ -12,6 +12,8 @@ same rules as for uploaded lines, so "1d" and "$9.99" stay text.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,28 +85,26 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 
 
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheet of one workbook as a table: header names as columns, one row per sheet row."""
-    cells = typed_cells(read_xlsx_cells(spark, path))
-    kinds = cells.groupBy("column_name", "col_index").agg(
-        F.count("value_text").alias("t"), F.count("value_number").alias("n"), F.count("value_bool").alias("b"), F.count("value_time").alias("d")
-    )
-    columns = kinds.orderBy("col_index").collect()
-    wide = cells.groupBy("row_index").pivot("column_name", [c["column_name"] for c in columns]).agg(
-        F.first(F.struct("value_text", "value_number", "value_bool", "value_time"))
-    )
+    """The first sheet of one workbook as a table: header names as columns, one row per sheet row.
+
+    Columns without a value are kept. Those without a name are called `_c0`,
+    `_c1` and so on by their place, which also follows names that occur twice.
+    """
+    cells = read_xlsx_cells(spark, path).where("sheet_index = 0")
+    typed = typed_cells(cells)
+    counts = [F.count(value) for value in ("value_text", "value_number", "value_bool", "value_time")]
+    kinds = {place: present for place, *present in typed.groupBy("col_index").agg(*counts).collect()}
+    header = {row["col_index"]: row["value"] for row in cells.where("row_index = 0").select("col_index", "value").collect()}
+    places = sorted(header.keys() | kinds.keys())
+    written = Counter(name.lower() for name in header.values())
+    names = {i: f"_c{i}" if not header.get(i) else f"{header[i]}{i}" if written[header[i].lower()] > 1 else header[i] for i in places}
+    wide = typed.groupBy("row_index").pivot("col_index", places).agg(F.first(F.struct("value_text", "value_number", "value_bool", "value_time")))
     out = []
-    for c in columns:
-        cell = F.col(quote(c["column_name"]))
-        present = [k for k in ("t", "n", "b", "d") if c[k] > 0]
-        if present == ["n"]:
-            out.append(cell["value_number"].alias(c["column_name"]))
-        elif present == ["b"]:
-            out.append(cell["value_bool"].alias(c["column_name"]))
-        elif present == ["d"]:
-            out.append(cell["value_time"].alias(c["column_name"]))
-        else:
-            text = F.coalesce(cell["value_text"], cell["value_number"].cast("string"), cell["value_bool"].cast("string"), cell["value_time"].cast("string"))
-            out.append(text.alias(c["column_name"]))
+    for i in places:
+        cell = F.col(str(i))
+        values = [cell["value_text"], cell["value_number"], cell["value_bool"], cell["value_time"]]
+        held = [value for value, count in zip(values, kinds.get(i, [0, 1, 0, 0])) if count]
+        out.append((held[0] if len(held) == 1 else F.coalesce(*[value.cast("string") for value in values])).alias(names[i]))
     return wide.orderBy("row_index").select(*out)
 
 
