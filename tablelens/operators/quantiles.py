@@ -26,6 +26,8 @@ p * (n - 1), the same definition as `percentile`, `median` and DuckDB's
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,7 +106,7 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact interpolated quantiles of `value` per group.
 
-    `values` must hold only present values of `value` (no NULL, no NaN).
+    `values` must hold only present values of `value` and `by` (no NULL, no NaN).
     Returns one row per group that has values: the `by` columns, `n` and
     one DOUBLE column per fraction (named by `names`, default q0, q1, ...).
     `always_bracket` skips the small-group shortcut and always brackets.
@@ -116,7 +118,7 @@ def exact_quantiles(
 
     # One cheap pass proves how large the largest group is.
     sizes = data.groupBy(*by).agg(F.count("*").alias("n"))
-    summary = sizes.agg(F.count("*").alias("groups"), F.max("n").alias("largest")).first()
+    summary = sizes.agg(F.count("*").alias("groups"), F.max("n").alias("largest"), F.min("n").alias("smallest")).first()
     group_count, largest = summary["groups"], summary["largest"] or 0
 
     if not largest or (largest <= SMALL_GROUP_ROWS and not always_bracket):
@@ -124,6 +126,14 @@ def exact_quantiles(
         exact = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile("_v", probs).alias("_q"))
         return exact.select(*by, "n", *[F.col("_q")[i].alias(names[i]) for i in range(len(probs))])
 
+    if by and not always_bracket and summary["smallest"] <= SMALL_GROUP_ROWS:
+        # Few groups can be large: one per SMALL_GROUP_ROWS rows. Only they are bracketed.
+        renamed = [F.col(k).alias(f"_g{i}") for i, k in enumerate(by)]
+        large = cut_lineage(sizes.where(F.col("n") > SMALL_GROUP_ROWS).select(*renamed), "large-groups")
+        same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(by)))
+        parts = [exact_quantiles(data.join(large, same, how), "_v", probs, by, names, bracket) for how, bracket in (("left_anti", False), ("left_semi", True))]
+        return parts[0].unionByName(parts[1])
+
     # Approximate brackets around each target (rank error at most n / ACCURACY).
     margin = 2.0 / ACCURACY
     probes: list[float] = []

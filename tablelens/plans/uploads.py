@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.operators import upload_questions
 from tablelens.operators.joins import join_small
 from tablelens.sources import catalog, uploads, workbooks
+from tablelens.sources.sinks import write_table
 from tablelens.sources.tables import read_table
+from tablelens.workspace import fresh_folder
 
 LISTING = "data_files"
 LINES = "upload_lines"
@@ -103,8 +106,7 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each uploaded CSV column's type decided from all its values, with its missing count."""
-    types = uploads.infer_types(_parsed(spark, folder).records())
-    return types.select("file_id", "position", "column_name", "inferred_type", "missing_count")
+    return upload_questions.column_types(_parsed(spark, folder))
 
 
 def normalise_column_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,3 +197,39 @@ def xlsx_cells(spark: SparkSession, folder: str) -> DataFrame:
 def unreadable_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Raw workbooks that cannot be decoded, with their path and the reason."""
     return workbooks.workbook_cells(read_table(spark, folder, WORKBOOKS))[1]
+
+
+def profile_upload_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values, summary statistics and outliers of every column of every uploaded CSV file."""
+    return upload_questions.profile_columns(_parsed(spark, folder))
+
+
+# Sales of more than nine pieces at a price of up to 50.
+BULK_SALES = [("qty", ">", 9), ("price", "<=", 50)]
+
+
+def filter_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all uploaded CSV files with a quantity above 9 and a price of up to 50."""
+    return upload_questions.filter_uploads(_parsed(spark, folder), BULK_SALES)[0]
+
+
+def uploads_not_filtered(spark: SparkSession, folder: str) -> DataFrame:
+    """Files in which quantity and price cannot be compared, with the column and the reason."""
+    return upload_questions.filter_uploads(_parsed(spark, folder), BULK_SALES)[1]
+
+
+def combine_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """All uploaded CSV files of the common layout as one typed table, written to `output` or a new shared folder."""
+    target = output or fresh_folder(spark, "combined-uploads")
+    write_table(upload_questions.combine_uploads(_parsed(spark, folder))[0], target)
+    return spark.read.parquet(target)
+
+
+def combined_upload_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that became null when the uploaded files were combined, with its place and text."""
+    return upload_questions.combine_uploads(_parsed(spark, folder))[1]
+
+
+def uploads_left_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded files that were not combined, with their columns."""
+    return upload_questions.combine_uploads(_parsed(spark, folder))[2]
