@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ PARITY_BITS = 512
 _PARITY = [f"p{i}" for i in range(PARITY_BITS // 64)]
 # Parities of the sets in likely pairs: enough for those of long texts too, and far smaller than their shingles.
 WIDE_BITS = 16_384
+# Marks of shared keys that each task gets: 16 MB, however many keys there are.
+KEY_MARKS = 2**27
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,10 +136,24 @@ def _profiles(width: int) -> Callable:
     return _mapper(make)
 
 
-def _blocks(width: int, bands: Bands) -> Callable:
+def _key_marks(keys: DataFrame) -> Broadcast:
+    """A fixed number of marks, KEY_MARKS, among which each of the keys has set its own."""
+    place = F.col("key").bitwiseAND(KEY_MARKS - 1)
+    words = keys.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("marks")).toArrow()
+    marks = np.zeros(KEY_MARKS // 64, np.int64)
+    marks[words.column("word").to_numpy()] = words.column("marks").to_numpy()
+    return keys.sparkSession.sparkContext.broadcast(marks)
+
+
+def _blocks(width: int, bands: Bands, marks: Broadcast | None = None) -> Callable:
+    """Keys of all blocks, or of those whose mark is set: all keys that are shared, and few others."""
+
     def make(part: pa.RecordBatch) -> pa.RecordBatch:
         prints, first = shingle_sets(part.column(0), width)
         row, keys = block_keys(prints, first, bands)
+        if marks is not None:
+            marked = marks.value[(keys & (KEY_MARKS - 1)) >> 6] >> (keys & 63) & 1 == 1
+            row, keys = row[marked], keys[marked]
         return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(set_ids(prints, first)[row])], ["key", "set"])
 
     return _mapper(make)
@@ -172,7 +189,10 @@ def similar_groups(documents: DataFrame, width: int = 5, similarity: float = 0.8
 
     blocks = docs.select("text").mapInArrow(_blocks(width, bands), "key long, set long")
     shared = blocks.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("key")
-    blocks = cut_lineage(blocks.join(cut_lineage(shared, "shared-keys"), "key", "left_semi").distinct(), "shared-blocks")
+    shared = cut_lineage(shared, "shared-keys")
+    # Most keys occur once. Tasks leave them out by the marks before anything is shuffled.
+    blocks = docs.select("text").mapInArrow(_blocks(width, bands, _key_marks(shared)), "key long, set long")
+    blocks = cut_lineage(blocks.join(shared, "key", "left_semi").distinct(), "shared-blocks")
     nodes = cut_lineage(sets.join(blocks.select("set").distinct(), "set", "left_semi"), "sets")
 
     led = cut_lineage(_verified(_led_pairs(blocks, nodes, similarity), docs, nodes, width, similarity), "links")
