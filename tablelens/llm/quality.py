@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tablelens.llm import words as W
 from tablelens.llm.columns import with_column
-from tablelens.operators.rows import number_rows
 from tablelens.workspace import cut_lineage
 
 BUCKETS = 2**16
@@ -106,32 +105,53 @@ def importance(documents: DataFrame, good: DataFrame, stratum: Column, name: str
     return with_column(documents, name, "text", "double", score)
 
 
-def resample(documents: DataFrame, good: DataFrame, stratum: Column | None = None, k: int | None = None, margin: float = 5.0, temperature: float = 0.1, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
-    """The `k` documents drawn by importance, with their `log_ratio`.
+def _kth_largest(keys: DataFrame, k: int) -> float | None:
+    """The k-th largest value of the column `key`, or None if there are fewer.
+
+    Values are counted in 1,000 equal ranges, then in the range that holds
+    the k-th, until that range is a single value or few values are left.
+    """
+    low, high, rows = keys.agg(F.min("key"), F.max("key"), F.count("key")).first()
+    if not 0 < k <= rows:
+        return None
+    while low < high and rows > 10_000:
+        step = F.least(F.floor((F.col("key") - low) / ((high - low) / 1000)), F.lit(999))
+        ranges = keys.where(F.col("key").between(low, high)).groupBy(step.alias("step")).agg(F.min("key"), F.max("key"), F.count("key"))
+        for _, low, high, rows in sorted(map(tuple, ranges.collect()), reverse=True):
+            if k <= rows:
+                break
+            k -= rows
+    return keys.where(F.col("key").between(low, high)).orderBy(F.desc("key")).limit(min(k, 10_000)).agg(F.min("key")).first()[0]
+
+
+def draw(scored: DataFrame, k: int | None = None, margin: float = 5.0, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
+    """`k` rows drawn without replacement, each in proportion to exp(`log_ratio`).
+
+    Without `k`, as many are drawn as are expected to resemble the good
+    documents, when a row of importance exp(-margin) is as likely to do so as
+    not. The noise depends on id, text and seed only: a repeated run draws the
+    same rows, and equal rows are drawn or left together, which can exceed `k`.
+    """
+    spread = (F.pmod(F.xxhash64(doc_id, "text", F.lit(seed)), F.lit(2**40)) + 0.5) / float(2**40)
+    key = F.col("log_ratio") - F.log(-F.log(spread))
+    keys = cut_lineage(scored.select(key.alias("key"), "log_ratio"), "importance-keys")
+    if k is None:
+        k = round(keys.agg(F.sum(1 / (1 + F.exp(-F.col("log_ratio") - margin)))).first()[0] or 0)
+    if k >= keys.count():
+        return scored
+    bar = _kth_largest(keys.select("key"), k)
+    return scored.where(key >= bar) if bar is not None else scored.limit(0)
+
+
+def resample(documents: DataFrame, good: DataFrame, stratum: Column | None = None, k: int | None = None, margin: float = 5.0, seed: int = 0, doc_id: str = "doc_id") -> DataFrame:
+    """The `k` documents drawn by importance, with their `log_ratio`; see `draw` for the number drawn without `k`.
 
     `good` has the documents to resemble. `stratum`, such as a language, says
     what the choice must not depend on: its values keep their shares, and
     documents of a value without good examples stay near importance 0.
 
-    Without `k`, as many are drawn as have an importance above exp(-margin);
-    the margin spares good documents too short to tell. `temperature` scales
-    the noise: 1 samples in proportion to importance, values near 0 keep the
-    most important documents. Noise depends on id, text and seed only, so a
-    repeated run draws the same documents; equal rows are drawn or left
-    together, which can exceed `k`.
-
     Null and very short texts have importance 0. Without any good document
-    all have 0, and without `k` all are kept. Columns stay as they are; one
-    called `log_ratio` is replaced.
+    all have 0, and without `k` all but about exp(-margin) of them are drawn.
+    Columns stay as they are; one called `log_ratio` is replaced.
     """
-    scored = importance(documents, good, F.lit("") if stratum is None else stratum)
-    spread = (F.pmod(F.xxhash64(doc_id, "text", F.lit(seed)), F.lit(2**40)) + 0.5) / float(2**40)
-    key = F.col("log_ratio") - F.lit(float(temperature)) * F.log(-F.log(spread))
-    keys = scored.select(key.alias("key"), (F.col("log_ratio") >= -margin).alias("likely"))
-    ranked = number_rows(keys, [F.desc("key")])
-    if k is None:
-        k = ranked.where("likely").count()
-    bar = ranked.where(F.col("position") == k).first()
-    if bar is None:
-        return scored if k else scored.limit(0)
-    return scored.where(key >= bar["key"])
+    return draw(importance(documents, good, F.lit("") if stratum is None else stratum), k, margin, seed, doc_id)
