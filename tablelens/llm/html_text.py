@@ -1,19 +1,23 @@
 """Extract the main text of web pages.
 
-A page is cut into blocks at its block-level tags. What page authors state
-about regions is used first: menus, footers, adverts and the like never
-count, and if a page marks its article, the text is all blocks inside it.
-On other pages, a first pass labels each block by itself: long blocks rich
+A page is cut into blocks at its block-level tags, without regions that page
+authors name as menus, footers, adverts and the like. Two passes then tell
+text from the rest. The first labels each block by itself: long blocks rich
 in stop words are text, blocks made of links are not, and short or unusual
-ones stay open. The second pass gives open blocks the label of the nearest
+ones stay open. The second gives open blocks the label of the nearest
 decided ones. Pages with few known stop words, as in other languages, are
 judged by the length of blocks and their links alone.
+
+Marked articles are one more signal. An article in which the first pass
+finds links but no text is a teaser, and its mark is ignored. Where others
+remain, blocks outside them are not text, and links inside them stay open.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,11 +41,13 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Up to the end of a tag; a quote opens a value only after an equals sign.
+_ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+"
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    rf"|<svg(?=[\s/]){_ATTRIBUTES}(?<=/)>"
     r"|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object|canvas)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:.-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)"
+    rf"|<(/?)([a-z][\w:.-]*)({_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
@@ -55,7 +61,7 @@ _DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _REGIONS = frozenset("article main section div nav header footer aside form head ul ol dl table figure dialog menu fieldset".split())
-_NEVER = frozenset("nav footer aside form head dialog menu fieldset".split())
+_NEVER = frozenset("nav footer aside head dialog menu".split())
 # Names that authors give to regions beside the article, alone or joined with each other and with the words below.
 _ASIDE_NAMES = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus dialog footer login masthead menu
@@ -66,63 +72,84 @@ _JOINED = frozenset("area bar block box button buttons container form icons item
 
 @dataclass
 class Block:
-    """Text between two block-level tags, the share of it in links, and the article it lies in (0: none)."""
+    """Text between two block-level tags, the share of it in links, and the article and form it lies in (0: none)."""
 
     text: str
     links: float
     article: int
+    form: int
 
 
-def blocks(page: str) -> list[Block]:
-    """Blocks of a page outside regions that are never part of an article."""
+def _blocks_and_wrappers(page: str) -> tuple[list[Block], set[int]]:
+    """Blocks outside regions beside the article, and the forms that hold an article."""
     found: list[Block] = []
-    open_regions: list[tuple[str, bool, int]] = []
+    wrappers: set[int] = set()
+    # Open regions, innermost last: tag, whether it is skipped, its article and its form.
+    regions: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
     pieces: list[str] = []
-    link_chars = at = articles = anchors = 0
-    skip, article = False, 0
+    link_chars = at = articles = forms = 0
+    # Block-level tags opened since the link that is still open, if any.
+    inside_link: int | None = None
 
     def close() -> None:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            found.append(Block(text, link_chars / len(text), article))
+            found.append(Block(text, link_chars / len(text), *regions[-1][2:]))
         pieces.clear()
         link_chars = 0
 
     for token in _TOKEN.finditer(page):
-        if token.start() > at and not skip:
+        if token.start() > at and not regions[-1][1]:
             piece = page[at : token.start()]
             pieces.append(piece)
-            link_chars += len(piece) if anchors else 0
+            link_chars += len(piece) if inside_link is not None else 0
         at = token.end()
         tag = (token[3] or "").lower()
         if not tag:
             continue
         closing = bool(token[2])
         if tag == "a":
-            anchors = 0 if closing else 1
+            inside_link = None if closing else 0
         if tag in _INLINE:
             continue
         close()
-        anchors = 0
+        if inside_link is not None and tag not in _EMPTY:
+            inside_link += -1 if closing else 1
+            inside_link = inside_link if inside_link >= 0 else None
         if tag not in _REGIONS:
             continue
+        _, skip, article, form = regions[-1]
         if not closing:
-            aside = skip or _beside_article(tag, token[4], article)
-            if tag in ("article", "main") and not aside and not article:
+            skip = skip or _beside_article(tag, token[4], article)
+            if tag in ("article", "main") and not skip and not article:
                 articles += 1
                 article = articles
-            open_regions.append((tag, skip, article if tag not in ("article", "main") else 0))
-            skip = aside
-            open_regions[-1] = (tag, aside, article)
-        elif any(tag == name for name, _, _ in open_regions):
-            while open_regions.pop()[0] != tag:
+                wrappers.add(form)
+            elif tag in ("form", "fieldset") and not form:
+                forms += 1
+                form = forms
+            regions.append((tag, skip, article, form))
+        elif any(tag == region[0] for region in regions):
+            while regions.pop()[0] != tag:
                 pass
-            _, skip, article = open_regions[-1] if open_regions else ("", False, 0)
-    if at < len(page) and not skip:
+    if at < len(page) and not regions[-1][1]:
         pieces.append(page[at:])
     close()
-    return found
+    return found, wrappers
+
+
+def blocks(page: str) -> list[Block]:
+    """Blocks of a page outside forms and other regions that are never part of an article.
+
+    A form that holds an article or most of the page's text wraps the page and counts as none.
+    """
+    found, wrappers = _blocks_and_wrappers(page)
+    sizes = Counter()
+    for block in found:
+        sizes[0 if block.article else block.form] += len(block.text)
+    wrappers |= {form for form, size in sizes.items() if 2 * size > sizes.total()}
+    return [block for block in found if not block.form or block.form in wrappers]
 
 
 def _beside_article(tag: str, attributes: str, article: int) -> bool:
@@ -167,35 +194,37 @@ def _first_label(block: Block, known: bool) -> bool | None:
     return None if block.links <= FEW_LINKS or share >= MANY_STOP_WORDS / 2 else False
 
 
-def _nearest(labels: list[bool | None], places: range) -> tuple[int, bool] | None:
-    return next(((abs(i - places.start), labels[i]) for i in places if labels[i] is not None), None)
+def _decided_before(labels: list[bool | None]) -> Iterator[tuple[float, bool]]:
+    """For each block, how far back the nearest decided one lies, and whether it is text."""
+    distance, label = float("inf"), False
+    for own in labels:
+        distance += 1
+        if own is not None:
+            distance, label = 0, own
+        yield distance, label
+
+
+def _second_labels(labels: list[bool | None]) -> list[bool]:
+    """Give open blocks the label of the nearest decided ones, text if both are as near; without any text, open blocks are it."""
+    if True not in labels:
+        return [label is None for label in labels]
+    after = reversed(list(_decided_before(labels[::-1])))
+    return [min((before, then), key=lambda near: (near[0], not near[1]))[1] for before, then in zip(_decided_before(labels), after)]
 
 
 def main_text(page: str) -> str:
     """The article of a page: its blocks joined by one space."""
     parts = blocks(page)
-    if any(block.article for block in parts):
-        return " ".join(block.text for block in parts if block.article)
     known = _stop_words(" ".join(block.text for block in parts if block.links <= FEW_LINKS)) >= MANY_STOP_WORDS / 2
     labels = [_first_label(block, known) for block in parts]
-    kept = []
-    before: list[tuple[int, bool] | None] = []
-    last = None
-    for i, label in enumerate(labels):
-        before.append(last)
-        last = (i, label) if label is not None else last
-    after, last = [None] * len(labels), None
-    for i in reversed(range(len(labels))):
-        after[i] = last
-        last = (i, labels[i]) if labels[i] is not None else last
-    for i, block in enumerate(parts):
-        label = labels[i]
-        if label is None:
-            near = [(abs(i - place), not value) for place, value in filter(None, (before[i], after[i]))]
-            label = bool(near) and not min(near)[1]
-        if label:
-            kept.append(block.text)
-    return " ".join(kept)
+    by_article: dict[int, set[bool | None]] = {}
+    for block, label in zip(parts, labels):
+        by_article.setdefault(block.article, set()).add(label)
+    articles = {article for article, found in by_article.items() if article and (True in found or False not in found)}
+    if not articles:
+        return " ".join(block.text for block, is_text in zip(parts, _second_labels(labels)) if is_text)
+    inside = [(block, label or None) for block, label in zip(parts, labels) if block.article in articles]
+    return " ".join(block.text for (block, _), is_text in zip(inside, _second_labels([label for _, label in inside])) if is_text)
 
 
 def extract_text(pages: DataFrame, text: str = "text", page: str = "html") -> DataFrame:
