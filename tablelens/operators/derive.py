@@ -6,6 +6,9 @@ in order and each sees the results of the ones before it: a new name is
 appended, an existing one is replaced in place. Spark parses the
 expressions; there is no expression language of our own.
 
+An expression that needs a value of the whole column, such as its mean, is
+a function of the table that takes it from `statistic`.
+
 The helpers below give spreadsheet-like arithmetic where plain SQL
 differs: division by zero is NULL instead of an error, integer division
 floors, and the remainder takes the divisor's sign.
@@ -13,26 +16,30 @@ floors, and the remainder takes the divisor's sign.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.names import quote
 
-Operation = str | tuple[str, str | Column]
+Operation = str | tuple[str, str | Column | Callable[[DataFrame], Column]]
 
 
 def _split(df: DataFrame, op: Operation) -> tuple[str, Column]:
     if isinstance(op, tuple):
         name, expr = op
-        return name, F.expr(expr) if isinstance(expr, str) else expr
-    if " as " not in op.lower():
+        return name, F.expr(expr) if isinstance(expr, str) else expr if isinstance(expr, Column) else expr(df)
+    # Spark names a field of a struct by its alias, and one without by its place.
+    first, second = (df.selectExpr(f"struct({before}{op}) AS s").schema["s"].dataType.names[-1] for before in ("", "0, "))
+    if first != second or " as " not in " ".join(op.lower().split()):
         raise ValueError(f"operation {op!r} needs the form 'expression AS name'")
-    # Spark parses the expression and its alias (in any case) and checks them
-    # against the table; withColumn then uses the alias as the column name.
-    name = df.selectExpr(op).columns[0]
-    return name, F.expr(op)
+    return first, F.expr(op)
+
+
+def statistic(df: DataFrame, aggregate: str) -> Column:
+    """The value of an aggregate, such as `avg(salary)`, over all rows of `df`, for use in an expression on it."""
+    return df.selectExpr(f"{aggregate} AS value").scalar()
 
 
 def derive(df: DataFrame, operations: Sequence[Operation]) -> DataFrame:
