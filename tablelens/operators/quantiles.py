@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,19 +50,23 @@ SPLIT_GRID = 200
 BROADCAST_GROUP_ROWS = 200_000
 # Per-group state is sized by the values it holds (rows times array
 # lengths): up to BROADCAST_VALUES it is broadcast to the data, up to
-# KEEP_VALUES it is kept as collected rows instead of written out.
+# KEEP_VALUES state without groups is kept as collected rows instead of written out.
 BROADCAST_VALUES = 2_000_000
 KEEP_VALUES = 500_000
+# Up to so many groups are bracketed together when one of them is large. It is
+# the number of groups that Spark's object aggregation holds without sorting;
+# sketches of many small groups cost as much as their value maps.
+SHARED_GROUPS = 128
 
 
-def _keep(df: DataFrame, values: int) -> DataFrame:
-    """Cut the lineage of a per-group state table holding about `values` values.
+def _keep(df: DataFrame, by: Sequence[str], values: int) -> DataFrame:
+    """Cut the lineage of a state table holding about `values` values.
 
-    Small state (it reaches every task through the Spark driver anyway when
-    broadcast) is rebuilt from its collected rows; larger state is written
-    to the shared folder.
+    Small state without groups is rebuilt from its collected rows; other
+    state is written to the shared folder, which keeps the groups' keys
+    exactly as stored (collecting changes text that is not valid UTF-8).
     """
-    if values <= KEEP_VALUES:
+    if not by and values <= KEEP_VALUES:
         return df.sparkSession.createDataFrame(df.collect(), df.schema)
     return cut_lineage(df, "quantile-state")
 
@@ -122,17 +126,15 @@ def exact_quantiles(
     group_count, largest = summary["groups"], summary["largest"] or 0
 
     if not largest or (largest <= SMALL_GROUP_ROWS and not always_bracket):
-        # Every group's value map is bounded by SMALL_GROUP_ROWS entries.
-        exact = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile("_v", probs).alias("_q"))
-        return exact.select(*by, "n", *[F.col("_q")[i].alias(names[i]) for i in range(len(probs))])
+        return _percentiles(data, probs, by, names)
 
-    if by and not always_bracket and summary["smallest"] <= SMALL_GROUP_ROWS:
+    if by and not always_bracket and group_count > SHARED_GROUPS and summary["smallest"] <= SMALL_GROUP_ROWS:
         # Few groups can be large: one per SMALL_GROUP_ROWS rows. Only they are bracketed.
         renamed = [F.col(k).alias(f"_g{i}") for i, k in enumerate(by)]
         large = cut_lineage(sizes.where(F.col("n") > SMALL_GROUP_ROWS).select(*renamed), "large-groups")
         same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(by)))
-        parts = [exact_quantiles(data.join(large, same, how), "_v", probs, by, names, bracket) for how, bracket in (("left_anti", False), ("left_semi", True))]
-        return parts[0].unionByName(parts[1])
+        small = _percentiles(data.join(large, same, "left_anti"), probs, by, names)
+        return small.unionByName(exact_quantiles(data.join(large, same, "left_semi"), "_v", probs, by, names, always_bracket=True))
 
     # Approximate brackets around each target (rank error at most n / ACCURACY).
     margin = 2.0 / ACCURACY
@@ -140,7 +142,13 @@ def exact_quantiles(
     for p in probs:
         probes += [max(0.0, p - margin), min(1.0, p + margin)]
     stats = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile_approx("_v", probes, ACCURACY).alias("_probe"))
-    return _bracketed(data, _keep(stats, group_count * (2 * len(probs) + 1)), probs, by, names, group_count)
+    return _bracketed(data, _keep(stats, by, group_count * (2 * len(probs) + 1)), probs, by, names, group_count)
+
+
+def _percentiles(data, probs, by, names) -> DataFrame:
+    """Quantiles of groups whose value maps are bounded by SMALL_GROUP_ROWS entries."""
+    exact = data.groupBy(*by).agg(F.count("*").alias("n"), F.percentile("_v", probs).alias("_q"))
+    return exact.select(*by, "n", *[F.col("_q")[i].alias(names[i]) for i in range(len(probs))])
 
 
 def _bracketed(data, stats, probs, by, names, group_count) -> DataFrame:
@@ -217,13 +225,16 @@ def _measure(data, state, by, count, group_count) -> DataFrame:
             lambda x, i: F.when(F.col("_below")[i] + F.col("_inside")[i] <= F.col("_rhi")[i], F.lit(None).cast("double")).otherwise(x),
         ),
     )
-    return _keep(merged, group_count * 10 * count)
+    return _keep(merged, by, group_count * 10 * count)
 
 
 def _bracket_rows(data, state, by, count, group_count, extra: Sequence[str] = ()) -> DataFrame:
     joined = _attach(data, state.select(*by, *BOUNDS, *extra), by, group_count * (4 + len(extra)) * count)
-    hits = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: _in_bracket(F.col("_v"), i))
-    return joined.select(*by, "_v", *extra, F.explode(hits).alias("_i"))
+    # Nearly all rows lie outside the brackets: a plain range test drops them before any list is made.
+    v = F.col("_v")
+    near = (v.between(F.coalesce(F.col("_lo")[i], v), F.coalesce(F.col("_hi")[i], v)) for i in range(count))
+    hits = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: _in_bracket(v, i))
+    return joined.where(reduce(or_, near)).select(*by, "_v", *extra, F.explode(hits).alias("_i"))
 
 
 def _refine(data, state, by, count, group_count) -> DataFrame:
@@ -239,7 +250,7 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
     rows = _bracket_rows(data, state, by, count, group_count)
     edges = rows.groupBy(*by, "_i").agg(F.percentile_approx("_v", grid, ACCURACY).alias("_edges"))
     edge_values = group_count * count * (SPLIT_GRID + 1)
-    edges = _keep(edges, edge_values)
+    edges = _keep(edges, by, edge_values)
     bucketed = _attach(rows, edges, [*by, "_i"], edge_values).select(
         *by, "_i", "_v", "_edges", F.size(F.filter("_edges", lambda e: e <= F.col("_v"))).alias("_bucket")
     )
@@ -288,7 +299,7 @@ def _refine(data, state, by, count, group_count) -> DataFrame:
     base = state.select(*by, "n", "_rlo", "_rhi", "_frac")
     merged = base.join(packed, by) if by else attach_constants(base, packed)
     refined = merged.select(*by, "n", "_rlo", "_rhi", "_frac", *BOUNDS)
-    return _keep(refined, group_count * 8 * count)
+    return _keep(refined, by, group_count * 8 * count)
 
 
 def _pick(data, state, by, names, probs, count, group_count) -> DataFrame:

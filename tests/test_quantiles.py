@@ -11,8 +11,9 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tablelens.operators import quantiles
+from tablelens.operators import charts, quantiles
 
 PROBS = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
 
@@ -91,3 +92,28 @@ def test_large_state_path(spark, tight, monkeypatch):
     rng = np.random.default_rng(11)
     groups = {"a": [float(v) for v in np.round(rng.normal(0, 5, 600), 1)], "b": [2.0] * 30 + [1.0, 3.0]}
     check(run(spark, groups), groups)
+
+
+def _reads(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Range (")
+
+
+def test_groups_of_any_size_share_one_read(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 50)
+    # Keys made up for the test; the second and third are not valid UTF-8, and the last group has no key.
+    key = F.expr("CASE WHEN id < 150 THEN 'a' WHEN id < 180 THEN CAST(X'FF' AS STRING) WHEN id < 200 THEN CAST(X'FE' AS STRING) END")
+    table = spark.range(210).select(key.alias("g"), F.col("id").cast("double").alias("v"))
+    medians = quantiles.exact_quantiles(table.where("g IS NOT NULL"), "v", [0.5], by=["g"])
+    boxes = charts.box_stats(table, "v", "g")
+    assert _reads(medians) == 1  # not one for large groups and one for small ones
+    assert _reads(boxes) == 1  # the quartiles are not computed again
+    want = [("61", 150, 74.5), ("FE", 20, 189.5), ("FF", 30, 164.5)]
+    for found, median in ((medians, "q0"), (boxes, "median")):
+        assert sorted(tuple(r) for r in found.select(F.hex(F.col("g").cast("binary")), "n", median).collect()) == want
+
+
+def test_grouped_box_stats_of_odd_rows(spark):
+    rows = [("a", 1.0), ("a", 1.0), ("a", float("nan")), ("a", None), (None, 5.0), ("", 2.0), ("b", None)]
+    table = spark.createDataFrame(rows, "g string, v double")
+    assert sorted(tuple(r) for r in charts.box_stats(table, "v", "g").collect()) == [("", 1, 2.0, 2.0, 2.0, 2.0, 2.0, 0), ("a", 2, 1.0, 1.0, 1.0, 1.0, 1.0, 0)]
+    assert charts.box_stats(table.where("g = 'b'"), "v", "g").count() == 0

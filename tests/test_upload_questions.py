@@ -142,8 +142,10 @@ def test_stored_uploads(spark, scale):
     check_profile(lines)
 
 
-def test_only_large_groups_are_bracketed(spark, monkeypatch):
+@pytest.mark.parametrize("together", [0, quantiles.SHARED_GROUPS])
+def test_only_large_groups_are_bracketed(spark, monkeypatch, together):
     monkeypatch.setattr(quantiles, "SMALL_GROUP_ROWS", 50)
+    monkeypatch.setattr(quantiles, "SHARED_GROUPS", together)
     sizes = {"all": 400, "a": 7, "b": 1, "c": 51, "d": 50}
     rows = [(key, float((i * 37) % 101)) for key, size in sizes.items() for i in range(size)]
     table = spark.createDataFrame(rows, "g string, v double")
